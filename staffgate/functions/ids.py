@@ -1,12 +1,11 @@
 """Fresh surrogate ids for inserted rows, allocated in parallel.
 
-New rows get ``max(existing id) + their rank in a fixed key order``. The rank
-is computed without a single-partition window: rows are range-partitioned and
-sorted by the key, each row's position inside its partition comes from
-``monotonically_increasing_id`` (partition index in the upper bits, row index
-in the lower 33 bits), and a tiny table of per-partition counts, one row per
-partition plus one for the current maximum id, gives every partition its
-offset. That table is bounded by the partition count, so broadcasting it is safe.
+Rows are spread over ``buckets`` by a hash of their key, numbered inside their
+bucket in key order, and given ``max(existing id) + 1 + (n - 1) * buckets +
+bucket``. Ids are unique, above every existing id and reproducible for the
+same input, with no single-partition window and no dependence on how Spark
+happens to partition the data; like database auto-increment values they may
+leave gaps. The existing maximum is a scalar subquery, so nothing is collected.
 """
 
 from __future__ import annotations
@@ -14,7 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ROW_BITS = 33
+
+def _default_buckets(df: DataFrame) -> int:
+    try:
+        return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    except (TypeError, ValueError):
+        return 200
 
 
 def assign_ids(
@@ -22,34 +26,18 @@ def assign_ids(
     order_by: list[str | Column],
     existing_ids: DataFrame,
     id_col: str = "id",
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Add ``id_col`` numbered from the greatest id of ``existing_ids`` plus one.
+    """Add ``id_col`` with fresh ids above the greatest id in ``existing_ids``.
 
-    ``order_by`` must be a total order on ``rows`` for the ids to be
-    reproducible; ``existing_ids`` has a single column named ``id_col``.
+    ``order_by`` should identify each row, so that reruns give the same ids.
     """
-    numbered = (
-        rows.repartitionByRange(*order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_mid", _ROW_BITS))
-        .withColumn("_rn", (F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))) + 1)
-    )
-    counts = numbered.groupBy("_part").agg(F.max("_rn").alias("_n"))
-    base = existing_ids.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("_n")).select(
-        F.lit(-1).cast("long").alias("_part"), "_n"
-    )
-    offsets = (
-        counts.unionByName(base)
-        .withColumn(
-            "_off",
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-        )
-        .where(F.col("_part") >= 0)
-        .select("_part", "_off")
-    )
-    return (
-        numbered.join(F.broadcast(offsets), "_part")
-        .withColumn(id_col, (F.col("_off") + F.col("_rn")).cast("long"))
-        .drop("_mid", "_part", "_rn", "_off")
+    n = buckets or _default_buckets(rows)
+    start = existing_ids.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
+    keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    numbered = rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(n))).withColumn(
+        "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*keys))
     )
+    return numbered.withColumn(
+        id_col, (start + 1 + (F.col("_rn") - 1) * F.lit(n) + F.col("_bucket")).cast("long")
+    ).drop("_bucket", "_rn")

@@ -56,8 +56,12 @@ def normalize(rows) -> list[tuple]:
     return sorted(out, key=repr)
 
 
-def assert_matches(df, sql: str, base: str) -> int:
+def assert_matches(df, sql: str, base: str, ignore: tuple[str, ...] = ()) -> int:
     cols, expected = duck_rows(sql, base)
+    if ignore:
+        keep = [i for i, c in enumerate(cols) if c not in ignore]
+        expected = [tuple(r[i] for i in keep) for r in expected]
+        cols = [cols[i] for i in keep]
     actual = [tuple(r) for r in df.select(*cols).collect()]
     a, e = normalize(actual), normalize(expected)
     if a != e:
