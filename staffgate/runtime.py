@@ -80,3 +80,15 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return b"".join(chunks).decode("utf-8")
     finally:
         stream.close()
+
+
+def materialize(df, label: str):
+    """Write ``df`` as a Parquet table in the shared work folder and read it back.
+
+    Cuts the plan's lineage like a checkpoint, and a lost executor re-reads the
+    table instead of recomputing the steps before it.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
