@@ -17,16 +17,13 @@ from staffgate.sources.tables import Tables
 class Comparison:
     """The shared pieces of one comparison of the roster with the directory."""
 
-    tables: Tables
+    tables: Tables | None
     roster: DataFrame
     leaver_names: DataFrame
     new: DataFrame
     changed: DataFrame
     disable_accounts: DataFrame
-
-    @property
-    def users(self) -> DataFrame:
-        return self.tables.dir_users
+    users: DataFrame
 
     @property
     def to_disable(self) -> DataFrame:
@@ -37,9 +34,13 @@ class Comparison:
 
 
 def compare(t: Tables, rules: Rules = Rules()) -> Comparison:
-    roster = C.dedupe_roster(C.normalize_roster(roster_of(t, rules)))
-    leaver_names = C.cleaned_leaver_names(leavers_of(t, rules))
-    users = t.dir_users
+    return compare_extracts(t, roster_of(t, rules), leavers_of(t, rules), t.dir_users)
+
+
+def compare_extracts(t: Tables | None, roster_rows: DataFrame, leaver_rows: DataFrame, users: DataFrame) -> Comparison:
+    """Compare raw roster and leaver extract rows with a directory snapshot."""
+    roster = C.dedupe_roster(C.normalize_roster(roster_rows))
+    leaver_names = C.cleaned_leaver_names(leaver_rows)
     return Comparison(
         tables=t,
         roster=roster,
@@ -47,6 +48,7 @@ def compare(t: Tables, rules: Rules = Rules()) -> Comparison:
         new=C.new_users(roster, users),
         changed=C.changed_users(roster, users),
         disable_accounts=C.accounts_to_disable(leaver_names, users),
+        users=users,
     )
 
 

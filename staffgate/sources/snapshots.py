@@ -39,13 +39,23 @@ class SnapshotStore:
         versions = self.versions()
         return versions[-1] if versions else None
 
-    def commit(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and return its number."""
-        current = self.current_version()
-        version = 1 if current is None else current + 1
+    def commit(self, df: DataFrame, version: int | None = None) -> int:
+        """Write ``df`` as ``version`` (default: the next one) and return its number.
+
+        Writing an explicit version again replaces it, which makes a retried
+        streaming micro-batch idempotent when versions follow batch ids.
+        """
+        if version is None:
+            current = self.current_version()
+            version = 1 if current is None else current + 1
         df.write.mode("overwrite").parquet(self._path(version))
         return version
 
+    def latest_at_most(self, version: int) -> int | None:
+        """The newest committed version not above ``version``."""
+        older = [v for v in self.versions() if v <= version]
+        return older[-1] if older else None
+
     def read(self, version: int | None = None) -> DataFrame:
         version = self.current_version() if version is None else version
         if version is None:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from staffgate.functions import credentials
 from staffgate.operators import reconcile as C
 from staffgate.plans import sync
-from staffgate.plans.reconcile import compare
+from staffgate.plans.hr import leavers_of, roster_of
+from staffgate.plans.reconcile import compare, compare_extracts
 from staffgate.sources.snapshots import SnapshotStore
 from staffgate.sources.tables import SourceError, Tables, load_hr_extracts
 from tests.conftest import data_dir
@@ -51,17 +52,11 @@ def test_sync_users_applies_change_set_and_converges(spark, tmp_path):
         assert credentials.verify_secret(row["username"][:6] + "@@", row["hashed_password"])
         assert row["is_active"] and row["cpf_cnpj"] == row["username"]
     # A second sync against the written directory finds nothing new or changed.
-    again = compare(t)
-    again.tables.__dict__["dir_users"] = nxt
-    second = C.sync_summary(compare_with_users(t, nxt).change_set()).collect()[0]
+    again = compare_extracts(t, roster_of(t), leavers_of(t), nxt)
+    second = C.sync_summary(again.change_set()).collect()[0]
     assert second["new"] == 0 and second["changed"] == 0
 
 
-def compare_with_users(t, users):
-    t.__dict__["dir_users"] = users
-    return compare(t)
-
-
 def test_dry_run_writes_nothing(spark):
     base = data_dir("sf0.001")
     out = sync.sync_users(spark, base, dry_run=True)
