@@ -137,7 +137,9 @@ def provision(
         (F.col("seq") != F.col("_first_oid")) | F.coalesce(F.col("seq") != F.col("_first_user"), F.lit(False))
     )
     r = r.withColumn("outcome", F.when(dup, F.lit("duplicate")).otherwise(F.col("outcome")))
-    created = assign_ids(r.where(F.col("outcome") == "created"), ["seq"], users.select("id"))
+    created = credentials.spread_for_hashing(
+        assign_ids(r.where(F.col("outcome") == "created"), ["seq"], users.select("id"))
+    )
     ts = F.lit(as_of).cast("timestamp_ntz")
     secret = credentials.random_secret()
     new_rows = created.select(

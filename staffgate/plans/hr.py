@@ -131,3 +131,4 @@ def unit_lookup(spark: SparkSession, base: str) -> DataFrame:
         F.col("company_name").alias("name"), F.col("company_abbr").alias("branch"),
     )
     return branches.unionByName(companies)
+

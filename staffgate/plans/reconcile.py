@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffgate.operators import reconcile as C
-from staffgate.plans.hr import leavers_of, roster_of
+from staffgate.plans.hr import leavers_of, roster_of, unit_lookup
 from staffgate.rules import Rules
+from staffgate.runtime import materialize
 from staffgate.sources.tables import Tables
 
 
@@ -52,6 +53,26 @@ def compare_extracts(t: Tables | None, roster_rows: DataFrame, leaver_rows: Data
     )
 
 
+def materialized(cmp: Comparison) -> Comparison:
+    """The same comparison with the roster and leaver names written once to the work folder.
+
+    A sync reads both several times (new, changed, case variants, disables); writing them
+    once keeps the source tables from being scanned and joined again for each branch.
+    """
+    roster = materialize(cmp.roster, "roster")
+    names = materialize(cmp.leaver_names, "leaver-names")
+    users = cmp.users
+    return Comparison(
+        tables=cmp.tables,
+        roster=roster,
+        leaver_names=names,
+        new=C.new_users(roster, users),
+        changed=C.changed_users(roster, users),
+        disable_accounts=C.accounts_to_disable(names, users),
+        users=users,
+    )
+
+
 def directory_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """All accounts in the shape the sync compares."""
     return C.directory_snapshot(Tables(spark, base).dir_users)
@@ -117,3 +138,19 @@ def stale_directory_accounts(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     cmp = compare(t)
     return C.stale_accounts(t.dir_users, cmp.roster, cmp.leaver_names, t.hr_person)
+
+
+def map_dimension_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Directory unit and position ids of each deduplicated roster row's unit and job labels.
+
+    Labels are matched exactly; an unknown label gives a NULL id. A label carried by
+    several units maps to the lowest id, so every roster row appears once.
+    """
+    t = Tables(spark, base)
+    units = unit_lookup(spark, base).groupBy(F.col("branch").alias("unit")).agg(F.min("id").alias("unit_id"))
+    positions = t.dir_positions.groupBy(F.col("erp_id").alias("job")).agg(F.min("id").alias("position_id"))
+    return (
+        compare(t).roster.join(units, "unit", "left")
+        .join(positions, "job", "left")
+        .select("username", "unit", "unit_id", "job", "position_id")
+    )

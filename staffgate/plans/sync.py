@@ -21,7 +21,7 @@ from staffgate.operators import merge as M
 from staffgate.operators import reconcile as C
 from staffgate.operators import roster as R
 from staffgate.plans.hr import leavers_of
-from staffgate.plans.reconcile import Comparison, compare
+from staffgate.plans.reconcile import Comparison, compare, materialized
 from staffgate.rules import DEFAULT_AS_OF, Rules
 from staffgate.runtime import fresh_dir
 from staffgate.sources.snapshots import SnapshotStore
@@ -78,7 +78,7 @@ def commit_user_sync(
     The tagged plan is persisted so the snapshot and the counts come from the
     same rows, and each new account is hashed once.
     """
-    tagged = plan_user_sync(cmp, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = plan_user_sync(materialized(cmp), as_of).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         version = SnapshotStore(spark, target).commit(tagged.select(*M.USER_COLUMNS))
         counts = tagged.agg(
@@ -136,7 +136,7 @@ def run_sync_all(
     """
     t = Tables(spark, base, checked=True)
     root = target or fresh_dir(spark, "directory")
-    cmp = compare(t)
+    cmp = materialized(compare(t))
     summary = C.sync_summary(cmp.change_set()).collect()[0]
     guard = C.disable_guard(cmp.users, cmp.to_disable, max_fraction).collect()[0]
     aborted = bool(guard["exceeds"])
@@ -245,7 +245,7 @@ def initial_credentials(
 ) -> DataFrame:
     """Salted hashes of the legacy secret for the accounts a sync would create, verified."""
     t = Tables(spark, base)
-    new = compare(t).new.select("username").repartition(F.col("username"))
+    new = credentials.spread_for_hashing(compare(t).new.select("username"))
     secret = credentials.legacy_secret(F.col("username"))
     hashed = new.withColumn("hashed_password", credentials.hash_column(secret, iterations))
     return hashed.withColumn(
