@@ -15,6 +15,8 @@ import hashlib
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from staffgate.functions.timestamps import ntz
+
 _BLOCK = 64
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _NUMERIC = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -133,7 +135,7 @@ def status(decoded: Column, key: bytes, now: Column) -> Column:
 def verify(token: Column, key: bytes, now: Column | dt.datetime) -> dict[str, Column]:
     """Columns ``sub``, ``type``, ``exp`` and ``status`` for each token."""
     if isinstance(now, dt.datetime):
-        now = F.lit(now).cast("timestamp_ntz")
+        now = ntz(now)
     d = decode(token)
     c = claims(d)
     return {"sub": c["sub"], "type": c["type"], "exp": c["exp"], "status": status(d, key, now)}

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffgate.functions.timestamps import ntz
 from staffgate.functions.folding import fold
 from staffgate.functions.ids import assign_ids
 from staffgate.functions.text import directory_key
@@ -267,7 +268,7 @@ def import_users(requests: DataFrame, users: DataFrame, as_of: dt.datetime) -> t
         .drop("_clash")
     )
     created = assign_ids(decided.where(F.col("outcome") == "created"), ["seq"], users.select("id"))
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = ntz(as_of)
     defaults = {
         "is_active": F.coalesce(F.col("is_active"), F.lit(True)).alias("is_active"),
         "created_at": ts.alias("created_at"),
@@ -339,7 +340,7 @@ def patch_users(requests: DataFrame, users: DataFrame, as_of: dt.datetime) -> tu
         {c: F.when(F.col(f"_s_{c}").isNotNull(), F.col(f"_v_{c}")).otherwise(F.col(c)) for c in PATCHABLE}
     )
     out = out.withColumn(
-        "updated_at", F.when(F.col("_changed"), F.lit(as_of).cast("timestamp_ntz")).otherwise(F.col("updated_at"))
+        "updated_at", F.when(F.col("_changed"), ntz(as_of)).otherwise(F.col("updated_at"))
     )
     return out.select(*USER_COLUMNS), refused
 
@@ -353,7 +354,7 @@ def soft_delete(requests: DataFrame, users: DataFrame, as_of: dt.datetime) -> tu
         "seq", "id", F.when(F.col("_hit"), F.lit("deleted")).otherwise(F.lit("not_found")).alias("outcome")
     )
     gone = outcomes.where(F.col("outcome") == "deleted").select("id").distinct().withColumn("_off", F.lit(True))
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = ntz(as_of)
     nxt = users.join(gone, "id", "left").withColumns(
         {
             "is_active": F.when(F.col("_off"), F.lit(False)).otherwise(F.col("is_active")),

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffgate.functions.timestamps import ntz
 from staffgate.functions import credentials
 from staffgate.functions.ids import assign_ids
 from staffgate.functions.text import directory_key
@@ -140,7 +141,7 @@ def provision(
     created = credentials.spread_for_hashing(
         assign_ids(r.where(F.col("outcome") == "created"), ["seq"], users.select("id"))
     )
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = ntz(as_of)
     secret = credentials.random_secret()
     new_rows = created.select(
         "id",

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffgate.functions.timestamps import ntz
 from staffgate.functions.ids import assign_ids
 from staffgate.functions.text import bearer_token
 from staffgate.functions.tokens import claims, decode, truncate_to_second
@@ -220,7 +221,7 @@ def string_collisions(tokens: DataFrame) -> DataFrame:
 def live_tokens_of_inactive(users: DataFrame, tokens: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Inactive accounts still holding unrevoked, unexpired tokens, with counts and latest expiry."""
     live = tokens.where(
-        ~F.coalesce(F.col("revoked"), F.lit(False)) & (F.col("expires_at") > F.lit(as_of).cast("timestamp_ntz"))
+        ~F.coalesce(F.col("revoked"), F.lit(False)) & (F.col("expires_at") > ntz(as_of))
     )
     per_user = live.groupBy("user_id").agg(
         F.count_if(F.col("type") == "refresh").alias("live_refresh"),

@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffgate.functions.timestamps import ntz
 from staffgate.runtime import work_dir
 
 
@@ -81,7 +82,7 @@ def session_summary(tokens: DataFrame, roots: DataFrame, as_of: dt.datetime) ->
     root_rows = tokens.select(F.col("id").alias("root_id"), "user_id", F.col("created_at").alias("started_at"))
     state = (
         F.when(F.col("_last.revoked") == F.lit(True), F.lit("revoked"))
-        .when(F.col("_last.expires_at") <= F.lit(as_of).cast("timestamp_ntz"), F.lit("expired"))
+        .when(F.col("_last.expires_at") <= ntz(as_of), F.lit("expired"))
         .otherwise(F.lit("open"))
     )
     return per_root.join(root_rows, "root_id").select(

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffgate.functions.timestamps import ntz
 from staffgate.functions.text import starts_with_non_space
 from staffgate.rules import Rules
 
@@ -159,7 +160,7 @@ def active_condition(rules: Rules = Rules()) -> Column:
         & starts_with_non_space(F.col("full_name"))
         & (
             (F.col("person_class") != rules.terminated_class)
-            | (F.col("end_at") < F.lit(rules.open_contract_before))
+            | (F.col("end_at") < ntz(rules.open_contract_before))
         )
     )
 
@@ -169,7 +170,7 @@ def leaver_condition(rules: Rules = Rules()) -> Column:
     return (
         _eligible(rules)
         & (F.col("person_class") == rules.terminated_class)
-        & (F.col("end_at") > F.lit(rules.leaver_ended_after))
+        & (F.col("end_at") > ntz(rules.leaver_ended_after))
     )
 
 
@@ -248,7 +249,7 @@ def position_catalog(
 ) -> DataFrame:
     """Distinct positions held under open contracts of the listed companies and branches."""
     open_contracts = contract.join(person.select("person_id"), "person_id", "left_semi").where(
-        (F.col("contract_id") > 0) & (F.col("end_at") < F.lit(rules.position_open_before))
+        (F.col("contract_id") > 0) & (F.col("end_at") < ntz(rules.position_open_before))
     )
     current = current_assignment(open_contracts, assignment)
     listed_company = company.where(F.col("company_id").isin(list(rules.position_companies)))

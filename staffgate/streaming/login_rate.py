@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from staffgate.functions.timestamps import ntz
 from staffgate.operators.requests import LATE_AFTER_SECONDS, is_late
 from staffgate.streaming.common import request_stream, to_instant, to_ntz
 
@@ -73,5 +74,5 @@ def open_windows(
     rows = _prepare(log, delay_seconds).dropDuplicates(["seq"])
     out = _windows(rows, window)
     if after is not None:
-        out = out.where(F.col("window_end") > F.lit(after).cast("timestamp_ntz"))
+        out = out.where(F.col("window_end") > ntz(after))
     return out

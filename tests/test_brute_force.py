@@ -153,3 +153,135 @@ def test_import_users_decides_in_request_order(spark):
         expected[seq] = outcome
     got = {r["seq"]: r["outcome"] for r in directory.import_users(spark, base).collect()}
     assert got == expected
+
+
+LIMITS = {"username": 100, "cpf_cnpj": 20, "registration_number": 50, "hashed_password": 500, "profile_picture_url": 1000}
+STRINGS = ["username", "email", "ms_oid", "full_name", "first_name", "last_name", "hashed_password", "unit", "job",
+           "branche", "cpf_cnpj", "registration_number", "profile_picture_url"]
+
+
+def record_errors(text):
+    try:
+        body = json.loads(text)
+    except Exception:
+        body = None
+    if not isinstance(body, dict):
+        return ["invalid_json"]
+    errors = [f"missing:{f}" for f in ("username", "email", "cpf_cnpj") if body.get(f) is None]
+    for f in STRINGS:
+        v = body.get(f)
+        if v is None:
+            continue
+        if not isinstance(v, str):
+            errors.append(f"bad_type:{f}")
+        elif len(v) > LIMITS.get(f, 255):
+            errors.append(f"too_long:{f}")
+    if body.get("manager") is not None and (isinstance(body["manager"], bool) or not isinstance(body["manager"], int)):
+        errors.append("bad_type:manager")
+    if body.get("is_active") is not None and not isinstance(body["is_active"], bool):
+        errors.append("bad_type:is_active")
+    return sorted(errors)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_validate_user_records(spark, scale):
+    base = data_dir(scale)
+    expected = {r["seq"]: record_errors(r["body"]) for r in rows(base, "api_requests") if r["kind"] == "user_create"}
+    got = {r["seq"]: (list(r["errors"]), r["valid"]) for r in directory.validate_user_records(spark, base).collect()}
+    assert got == {k: (v, not v) for k, v in expected.items()}
+    assert any(v for v in expected.values()) and any(not v for v in expected.values())
+
+
+def test_patch_users(spark):
+    base = data_dir("sf0.01")
+    users = {u["id"]: dict(u) for u in rows(base, "dir_users")}
+    fields = [f for f in STRINGS if f != "hashed_password"] + ["manager"]
+    active = {i: u for i, u in users.items() if u["is_active"] is True}
+    patches = {}
+    for r in rows(base, "api_requests"):
+        if r["kind"] == "user_patch":
+            patches[r["seq"]] = json.loads(r["body"])
+    nxt = {i: dict(u) for i, u in users.items()}
+    changed = set()
+    for seq in sorted(patches):
+        body = patches[seq]
+        pid = body.get("id")
+        if not isinstance(pid, int) or isinstance(pid, bool) or pid not in active:
+            continue
+        refused = False
+        for f in ("cpf_cnpj", "email"):
+            v = body.get(f)
+            if f in body and v is not None and _key(v) != _key(active[pid][f]):
+                if any(o != pid and _key(a[f]) == _key(v) for o, a in active.items() if a[f] is not None):
+                    refused = True
+        if refused:
+            continue
+        for f in fields:
+            if f in body:
+                v = body[f]
+                v = None if v is None else (v if f == "manager" else (v if isinstance(v, str) else json.dumps(v)))
+                if nxt[pid][f] != v:
+                    changed.add(pid)
+                nxt[pid][f] = v
+    got = {r["id"]: r.asDict() for r in directory.patch_users(spark, base).collect()}
+    for i, u in nxt.items():
+        for f in ("username", "email", "full_name", "unit", "job", "branche", "manager", "cpf_cnpj"):
+            assert got[i][f] == u[f], (i, f)
+        assert (got[i]["updated_at"] == AS_OF) == (i in changed or users[i]["updated_at"] == AS_OF), i
+    assert changed
+
+
+def test_resolve_identities(spark):
+    base = data_dir("sf0.01")
+    ids = [r for r in directory.claims_to_identities(spark, base).collect() if r["reason"] is None]
+    active = [u for u in rows(base, "dir_users") if u["is_active"] is True]
+    expected = {}
+    for i in ids:
+        by_oid = sorted(u["id"] for u in active if u["ms_oid"] is not None and u["ms_oid"] == i["oid"])
+        by_email = sorted(u["id"] for u in active if u["email"] is not None and _key(u["email"]) == _key(i["email"]))
+        term = (i["name"] or "").split("|", 1)[0].strip() or (i["preferred_username"] or "") or i["email"].split("@", 1)[0]
+        by_name = sorted(
+            u["id"] for u in active
+            if term and any(u[c] is not None and fold(term) in fold(u[c]) for c in ("full_name", "first_name", "last_name"))
+        )
+        for how, hits in (("oid", by_oid), ("email", by_email), ("name", by_name)):
+            if hits:
+                expected[i["seq"]] = (hits[0], how, len(hits))
+                break
+        else:
+            expected[i["seq"]] = (None, "none", 0)
+    got = {r["seq"]: (r["user_id"], r["matched_by"], r["candidates"]) for r in directory.resolve_identities(spark, base).collect()}
+    assert got == expected
+    assert {v[1] for v in expected.values()} == {"oid", "email", "name", "none"}
+
+
+def test_approximate_aggregates_within_bounds(spark):
+    base = data_dir("sf0.01")
+    exact = {}
+    for r in rows(base, "api_requests"):
+        if r["kind"] in ("login", "refresh", "logout") and r["user_id"] is not None:
+            exact.setdefault(r["at"].date(), set()).add(r["user_id"])
+    got = {r["day"]: r["users"] for r in directory.approx_daily_active_users(spark, base).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[d] - len(u)) <= 0.05 * len(u) for d, u in exact.items())
+    sessions = ledger.session_summary(spark, base).collect()
+    by_state = {}
+    for s in sessions:
+        by_state.setdefault(s["state"], []).append(int((s["last_at"] - s["started_at"]).total_seconds()))
+    for r in ledger.approx_session_duration_quantiles(spark, base).collect():
+        values = sorted(by_state[r["state"]])
+        assert r["sessions"] == len(values)
+        for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            lo, hi = values.index(v), len(values) - 1 - values[::-1].index(v)
+            target = q * len(values)
+            assert lo - 0.01 * len(values) <= target <= hi + 1 + 0.01 * len(values)
+
+
+def test_reporting_date_example(spark):
+    from staffgate.operators.requests import date_context
+
+    days = spark.createDataFrame([(dt.date(2023, 9, 14),)], "day date")
+    r = date_context(days).collect()[0]
+    assert (r["date_str"], r["last_week_start"], r["last_week_end"], r["month_label"], r["last_month"],
+            r["last_month_iso"]) == ("September 14, 2023", "2023-09-04", "2023-09-10", "September 2023",
+                                     "August 2023", "2023-08")
