@@ -194,3 +194,76 @@ def stale_accounts(users: DataFrame, roster: DataFrame, leaver_names: DataFrame,
     return stale.join(known.withColumn("known_person", F.lit(True)), "username", "left").select(
         "id", "username", "cpf_cnpj", F.coalesce("known_person", F.lit(False)).alias("known_person")
     )
+
+
+def compare_by_username(roster_rows: DataFrame, leaver_rows: DataFrame, users: DataFrame) -> DataFrame:
+    """The whole comparison as one aggregation keyed by username.
+
+    Normalized roster rows (under their cleaned username), accounts and cleaned leaver
+    usernames are tagged and unioned, then grouped once by username: each group holds
+    the de-duplicated roster row (greatest by person id, job, department), the account
+    with that exact username, and whether a leaver has it. All three inputs are shuffled
+    once, together, and no group can be large because usernames are unique per source.
+    Returns one row per username with ``_r`` (roster struct), ``_a`` (account struct) and
+    ``_leaver``.
+    """
+    r = normalize_roster(roster_rows).withColumn("username", clean_tax_id("username"))
+    roster_part = r.select(
+        "username",
+        F.struct(*[c for c in ROSTER_COLUMNS if c != "username"]).alias("_rv"),
+        F.struct("person_id", "job", "department").alias("_ro"),
+    )
+    account = F.struct(
+        "id", "is_active", "unit",
+        *[as_text(F.col("branche" if c == "department" else c)).alias(f"old_{c}") for c in COMPARED],
+    )
+    account_part = users.select("username", account.alias("_av"))
+    leaver_part = leaver_rows.select(clean_tax_id("username").alias("username"), F.lit(True).alias("_lv"))
+    tagged = roster_part.unionByName(account_part, allowMissingColumns=True).unionByName(
+        leaver_part, allowMissingColumns=True
+    )
+    return tagged.groupBy("username").agg(
+        F.max_by("_rv", "_ro").alias("_r"),
+        F.max("_av").alias("_a"),
+        F.max("_lv").alias("_leaver"),
+    )
+
+
+def change_set_from_groups(groups: DataFrame) -> DataFrame:
+    """Tagged 'new', 'changed' and 'disabled' rows from ``compare_by_username`` groups."""
+    has_r, has_a = F.col("_r").isNotNull(), F.col("_a").isNotNull()
+    differs = F.lit(False)
+    for c in COMPARED:
+        differs = differs | (F.col(f"_r.{c}") != F.col(f"_a.old_{c}"))
+    roster_values = [F.col(f"_r.{c}").alias(c) for c in ("full_name", "job", "department", "unit",
+                                                          "registration_number")]
+    none = [F.lit(None).cast("string").alias(c) for c in ("full_name", "job", "department", "unit",
+                                                           "registration_number")]
+
+    def entry(action: str, id_col, values, active, unit_col):
+        return F.struct(F.lit(action).alias("action"), id_col.alias("id"), *values, active.alias("is_active"),
+                        unit_col.alias("stored_unit"))
+
+    actions = F.array(
+        F.when(has_r & ~has_a, entry("new", F.lit(None).cast("long"), roster_values, F.lit(True), F.lit(None).cast("string"))),
+        F.when(has_r & has_a & differs, entry("changed", F.col("_a.id"), roster_values, F.col("_a.is_active"),
+                                             F.col("_a.unit"))),
+        F.when(has_a & F.coalesce(F.col("_a.is_active"), F.lit(False)) & F.coalesce(F.col("_leaver"), F.lit(False)),
+               entry("disabled", F.col("_a.id"), none, F.lit(False), F.col("_a.unit"))),
+    )
+    out = groups.select("username", F.explode(F.array_compact(actions)).alias("_c"))
+    return out.select(
+        F.col("_c.action").alias("action"), "username", F.col("_c.id").alias("id"),
+        *[F.col(f"_c.{c}").alias(c) for c in ("full_name", "job", "department", "unit", "registration_number")],
+        F.col("_c.is_active").alias("is_active"), F.col("_c.stored_unit").alias("_stored_unit"),
+    )
+
+
+def drift_from_changes(changes: DataFrame) -> DataFrame:
+    """Per unit, new and changed accounts under the roster's unit, disabled under the stored one."""
+    unit = F.when(F.col("action") == "disabled", F.col("_stored_unit")).otherwise(F.col("unit"))
+    return changes.groupBy(unit.alias("unit")).agg(
+        F.count_if(F.col("action") == "new").alias("new"),
+        F.count_if(F.col("action") == "changed").alias("changed"),
+        F.count_if(F.col("action") == "disabled").alias("disabled"),
+    )

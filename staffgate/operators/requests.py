@@ -14,14 +14,23 @@ BODYLESS_KINDS = ("login", "refresh", "logout", "api", "validate")
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def distinct_requests(log: DataFrame) -> DataFrame:
+def distinct_requests(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``seq``. Repeated lines are whole-row copies, so removing exact duplicates
-    (a hash aggregation with map-side combining) leaves one row per request."""
-    return log.distinct()
+    (a hash aggregation with map-side combining) leaves one row per request. Projecting
+    ``columns`` (which must include ``seq``) first lets the scan read only those."""
+    return (log if columns is None else log.select(*columns)).distinct()
 
 
-def of_kind(log: DataFrame, *kinds: str) -> DataFrame:
-    return distinct_requests(log.where(F.col("kind").isin(*kinds)))
+def of_kind(log: DataFrame, *kinds: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct requests of the given kinds, optionally only the named columns."""
+    return distinct_requests(log.where(F.col("kind").isin(*kinds)), columns)
+
+
+# Columns each kind of request is judged on.
+TOKEN_CHECK = ["seq", "at", "cookie_access", "authorization"]
+PROTECTED_CALL = ["seq", "at", "cookie_access", "authorization", "requires_manager"]
+SESSION_CALL = ["seq", "at", "user_id", "cookie_access", "cookie_refresh", "new_access", "new_refresh"]
+WITH_BODY = ["seq", "at", "body"]
 
 
 def lag_seconds(log_at: Column | None = None, at: Column | None = None) -> Column:
@@ -110,7 +119,7 @@ def arrival_lag(log: DataFrame, delay_seconds: int = LATE_AFTER_SECONDS) -> Data
 
 def daily_logins(log: DataFrame, users: DataFrame) -> DataFrame:
     """Logins per day and unit with distinct users (unknown accounts count under a NULL unit)."""
-    logins = of_kind(log, "login").where(F.col("user_id").isNotNull())
+    logins = of_kind(log, "login", columns=["seq", "at", "user_id"]).where(F.col("user_id").isNotNull())
     per_user = logins.groupBy(F.to_date("at").alias("day"), "user_id").agg(F.count(F.lit(1)).alias("_n"))
     units = users.select(F.col("id").alias("user_id"), "unit")
     return per_user.join(units, "user_id", "left").groupBy("day", "unit").agg(

@@ -55,7 +55,7 @@ def admin_flags(spark: SparkSession, base: str) -> DataFrame:
 
 def validate_user_records(spark: SparkSession, base: str) -> DataFrame:
     """Record-rule errors of every account-creation request."""
-    return D.validate_records(Q.of_kind(Tables(spark, base).api_requests, "user_create"))
+    return D.validate_records(Q.of_kind(Tables(spark, base).api_requests, "user_create", columns=Q.WITH_BODY))
 
 
 def _commit_users(spark: SparkSession, nxt: DataFrame, label: str) -> SnapshotStore:
@@ -67,7 +67,7 @@ def _commit_users(spark: SparkSession, nxt: DataFrame, label: str) -> SnapshotSt
 def import_users(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Create accounts from creation requests; write the next directory and the refusals."""
     t = Tables(spark, base)
-    outcomes, nxt = D.import_users(Q.of_kind(t.api_requests, "user_create"), t.dir_users, as_of)
+    outcomes, nxt = D.import_users(Q.of_kind(t.api_requests, "user_create", columns=Q.WITH_BODY), t.dir_users, as_of)
     outcomes = outcomes.persist(StorageLevel.MEMORY_AND_DISK)
     store = _commit_users(spark, nxt, "import")
     outcomes.where(F.col("outcome") != "created").write.mode("overwrite").parquet(f"{store.root}-refused")
@@ -77,7 +77,7 @@ def import_users(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS
 def patch_users(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Apply partial account updates; write the next directory and the refused patches."""
     t = Tables(spark, base)
-    nxt, refused = D.patch_users(Q.of_kind(t.api_requests, "user_patch"), t.dir_users, as_of)
+    nxt, refused = D.patch_users(Q.of_kind(t.api_requests, "user_patch", columns=Q.WITH_BODY), t.dir_users, as_of)
     store = _commit_users(spark, nxt, "patch")
     refused.write.mode("overwrite").parquet(f"{store.root}-refused")
     return store.read().select(
@@ -89,7 +89,7 @@ def patch_users(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_
 def soft_delete_users(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Deactivate accounts named by deletion requests; write the next directory."""
     t = Tables(spark, base)
-    outcomes, nxt = D.soft_delete(Q.of_kind(t.api_requests, "user_delete"), t.dir_users, as_of)
+    outcomes, nxt = D.soft_delete(Q.of_kind(t.api_requests, "user_delete", columns=Q.WITH_BODY), t.dir_users, as_of)
     _commit_users(spark, nxt, "delete")
     return outcomes
 
@@ -97,7 +97,7 @@ def soft_delete_users(spark: SparkSession, base: str, as_of: dt.datetime = DEFAU
 def replace_password_hashes(spark: SparkSession, base: str) -> DataFrame:
     """Bulk credential reset by id or e-mail; write the next directory."""
     t = Tables(spark, base)
-    outcomes, nxt = D.password_resets(Q.of_kind(t.api_requests, "password_reset"), t.dir_users)
+    outcomes, nxt = D.password_resets(Q.of_kind(t.api_requests, "password_reset", columns=Q.WITH_BODY), t.dir_users)
     _commit_users(spark, nxt, "reset")
     return outcomes
 
@@ -113,17 +113,19 @@ def user_admin_batch(spark: SparkSession, base: str, as_of: dt.datetime = DEFAUL
     t = Tables(spark, base)
     log = t.api_requests
     users = t.dir_users
-    created, users = D.import_users(Q.of_kind(log, "user_create"), users, as_of)
+    created, users = D.import_users(Q.of_kind(log, "user_create", columns=Q.WITH_BODY), users, as_of)
     users = users.checkpoint()
-    users, refused = D.patch_users(Q.of_kind(log, "user_patch"), users, as_of)
+    users, refused = D.patch_users(Q.of_kind(log, "user_patch", columns=Q.WITH_BODY), users, as_of)
     users = users.checkpoint()
-    patches = Q.of_kind(log, "user_patch").select("seq", D.body_id(F.try_parse_json("body")).alias("user_id"))
+    patches = Q.of_kind(log, "user_patch", columns=Q.WITH_BODY).select(
+        "seq", D.body_id(F.try_parse_json("body")).alias("user_id")
+    )
     patched = patches.join(refused.select("seq", F.col("reason").alias("outcome")), "seq", "left").select(
         "seq", "user_id", F.coalesce("outcome", F.lit("applied")).alias("outcome")
     )
-    deleted, users = D.soft_delete(Q.of_kind(log, "user_delete"), users, as_of)
+    deleted, users = D.soft_delete(Q.of_kind(log, "user_delete", columns=Q.WITH_BODY), users, as_of)
     users = users.checkpoint()
-    reset, users = D.password_resets(Q.of_kind(log, "password_reset"), users)
+    reset, users = D.password_resets(Q.of_kind(log, "password_reset", columns=Q.WITH_BODY), users)
     _commit_users(spark, users, "admin")
     return (
         created.select("seq", F.lit("user_create").alias("kind"), F.col("id").alias("user_id"), "outcome")
@@ -137,7 +139,7 @@ def search_users(spark: SparkSession, base: str) -> DataFrame:
     """Active accounts whose names contain the display names seen at single sign-on."""
     t = Tables(spark, base)
     v = F.try_parse_json(F.col("body"))
-    terms = Q.of_kind(t.api_requests, "sso").select(D.search_term(Q.field(v, "name")).alias("term"))
+    terms = Q.of_kind(t.api_requests, "sso", columns=Q.WITH_BODY).select(D.search_term(Q.field(v, "name")).alias("term"))
     terms = terms.where(F.col("term").isNotNull()).distinct()
     hits = D.name_matches(terms, t.dir_users)
     return hits.join(t.dir_users.select("id", "username"), "id").select("term", "id", "username")
@@ -145,7 +147,7 @@ def search_users(spark: SparkSession, base: str) -> DataFrame:
 
 def _identities(t: Tables) -> DataFrame:
     """Parsed claim documents, written once to the work folder for the matching steps."""
-    return materialize(I.claims_to_identities(Q.of_kind(t.api_requests, "sso")), "identities")
+    return materialize(I.claims_to_identities(Q.of_kind(t.api_requests, "sso", columns=Q.WITH_BODY)), "identities")
 
 
 def claims_to_identities(spark: SparkSession, base: str) -> DataFrame:

@@ -50,11 +50,11 @@ def verify_token_claims(
 def access_token_status(spark: SparkSession, base: str) -> DataFrame:
     """Judge every token-validation request against the ledger snapshot."""
     t = Tables(spark, base)
-    return L.access_status(Q.of_kind(t.api_requests, "validate"), t.auth_tokens)
+    return L.access_status(Q.of_kind(t.api_requests, "validate", columns=Q.TOKEN_CHECK), t.auth_tokens)
 
 
 def _refresh_statuses(t: Tables) -> DataFrame:
-    return L.refresh_status(Q.of_kind(t.api_requests, "refresh"), t.auth_tokens)
+    return L.refresh_status(Q.of_kind(t.api_requests, "refresh", columns=Q.SESSION_CALL), t.auth_tokens)
 
 
 def refresh_token_status(spark: SparkSession, base: str) -> DataFrame:
@@ -98,7 +98,7 @@ def audit(log: DataFrame, tokens: DataFrame, users: DataFrame, key: bytes) -> Da
 def audit_requests(spark: SparkSession, base: str, key: str | bytes = SIGNING_KEY) -> DataFrame:
     """Audit every logged protected call."""
     t = Tables(spark, base)
-    return audit(Q.of_kind(t.api_requests, "api"), t.auth_tokens, t.dir_users, _key(key))
+    return audit(Q.of_kind(t.api_requests, "api", columns=Q.PROTECTED_CALL), t.auth_tokens, t.dir_users, _key(key))
 
 
 def token_string_collisions(spark: SparkSession, base: str) -> DataFrame:
@@ -119,7 +119,7 @@ def _logout_tokens(log: DataFrame) -> DataFrame:
 def revoke_tokens(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Revoke the tokens presented at logout with a grace period; write refused strings."""
     t = Tables(spark, base)
-    logouts = Q.of_kind(t.api_requests, "logout")
+    logouts = Q.of_kind(t.api_requests, "logout", columns=Q.SESSION_CALL)
     changed, refused = L.revoke_with_grace(t.auth_tokens, _logout_tokens(logouts))
     refused.write.mode("overwrite").parquet(f"{target or fresh_dir(spark, 'revoke')}/refused")
     return changed
@@ -134,7 +134,7 @@ def revoke_user_tokens(spark: SparkSession, base: str) -> DataFrame:
 def patch_tokens(spark: SparkSession, base: str, grace_seconds: int = L.GRACE_SECONDS) -> DataFrame:
     """Apply rotation-time patches (revoke with grace) to every matching ledger row."""
     t = Tables(spark, base)
-    rot = Q.of_kind(t.api_requests, "refresh").where(F.col("cookie_refresh").isNotNull())
+    rot = Q.of_kind(t.api_requests, "refresh", columns=Q.SESSION_CALL).where(F.col("cookie_refresh").isNotNull())
     patches = rot.select(
         "seq", "at", F.col("cookie_refresh").alias("token"), F.lit(True).alias("revoked"),
         F.timestamp_add("SECOND", F.lit(grace_seconds), F.col("at")).alias("consumed_at"),
@@ -144,7 +144,7 @@ def patch_tokens(spark: SparkSession, base: str, grace_seconds: int = L.GRACE_SE
 
 
 def _logins(log: DataFrame) -> DataFrame:
-    return Q.of_kind(log, "login").where(
+    return Q.of_kind(log, "login", columns=Q.SESSION_CALL).where(
         F.col("user_id").isNotNull() & F.col("new_access").isNotNull() & F.col("new_refresh").isNotNull()
     )
 
@@ -186,7 +186,7 @@ def judge_rotations(log: DataFrame, tokens: DataFrame, users: DataFrame) -> Data
 def apply_rotations(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Accept or refuse every rotation; append new pairs, revoke old ones, write the next ledger."""
     t = Tables(spark, base)
-    judged = judge_rotations(Q.of_kind(t.api_requests, "refresh"), t.auth_tokens, t.dir_users)
+    judged = judge_rotations(Q.of_kind(t.api_requests, "refresh", columns=Q.SESSION_CALL), t.auth_tokens, t.dir_users)
     accepted = judged.where(F.col("outcome") == "accepted")
     pairs = L.session_pairs(
         accepted.select(
@@ -221,7 +221,7 @@ def judge_logouts(log: DataFrame, tokens: DataFrame, users: DataFrame) -> DataFr
 def apply_logouts(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Accept or refuse every logout; revoke both tokens of accepted ones and write the next ledger."""
     t = Tables(spark, base)
-    judged = judge_logouts(Q.of_kind(t.api_requests, "logout"), t.auth_tokens, t.dir_users)
+    judged = judge_logouts(Q.of_kind(t.api_requests, "logout", columns=Q.SESSION_CALL), t.auth_tokens, t.dir_users)
     accepted = judged.where(F.col("outcome") == "accepted")
     revoked, _ = L.revoke_with_grace(t.auth_tokens, _logout_tokens(accepted))
     SnapshotStore(spark, target or fresh_dir(spark, "ledger")).commit(L.apply_changes(t.auth_tokens, revoked))

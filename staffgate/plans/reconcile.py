@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from staffgate.operators import reconcile as C
 from staffgate.plans.hr import leavers_of, roster_of, unit_lookup
 from staffgate.rules import Rules
-from staffgate.runtime import materialize
 from staffgate.sources.tables import Tables
 
 
@@ -53,26 +52,6 @@ def compare_extracts(t: Tables | None, roster_rows: DataFrame, leaver_rows: Data
     )
 
 
-def materialized(cmp: Comparison) -> Comparison:
-    """The same comparison with the roster and leaver names written once to the work folder.
-
-    A sync reads both several times (new, changed, case variants, disables); writing them
-    once keeps the source tables from being scanned and joined again for each branch.
-    """
-    roster = materialize(cmp.roster, "roster")
-    names = materialize(cmp.leaver_names, "leaver-names")
-    users = cmp.users
-    return Comparison(
-        tables=cmp.tables,
-        roster=roster,
-        leaver_names=names,
-        new=C.new_users(roster, users),
-        changed=C.changed_users(roster, users),
-        disable_accounts=C.accounts_to_disable(names, users),
-        users=users,
-    )
-
-
 def directory_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """All accounts in the shape the sync compares."""
     return C.directory_snapshot(Tables(spark, base).dir_users)
@@ -103,14 +82,21 @@ def users_to_disable(spark: SparkSession, base: str) -> DataFrame:
     return compare(Tables(spark, base)).to_disable
 
 
+def tagged_changes(t: Tables, rules: Rules = Rules()) -> DataFrame:
+    """The change set from one aggregation over roster, accounts and leavers by username,
+    with the account's stored unit kept as ``_stored_unit``."""
+    groups = C.compare_by_username(roster_of(t, rules), leavers_of(t, rules), t.dir_users)
+    return C.change_set_from_groups(groups)
+
+
 def change_set(spark: SparkSession, base: str) -> DataFrame:
     """Accounts to create, update or disable, as one tagged table."""
-    return compare(Tables(spark, base)).change_set()
+    return tagged_changes(Tables(spark, base)).drop("_stored_unit")
 
 
 def sync_summary(spark: SparkSession, base: str) -> DataFrame:
     """Dry-run counts of a user sync."""
-    return C.sync_summary(compare(Tables(spark, base)).change_set())
+    return C.sync_summary(tagged_changes(Tables(spark, base)))
 
 
 def disable_guard(spark: SparkSession, base: str, max_fraction: float | None = None) -> DataFrame:
@@ -122,8 +108,7 @@ def disable_guard(spark: SparkSession, base: str, max_fraction: float | None = N
 
 def roster_drift_by_unit(spark: SparkSession, base: str) -> DataFrame:
     """Accounts per unit that tonight's sync would create, change or disable."""
-    cmp = compare(Tables(spark, base))
-    return C.drift_by_unit(cmp.new, cmp.changed, cmp.disable_accounts)
+    return C.drift_from_changes(tagged_changes(Tables(spark, base)))
 
 
 def tax_id_spelling_conflicts(spark: SparkSession, base: str) -> DataFrame:

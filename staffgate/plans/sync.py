@@ -21,9 +21,9 @@ from staffgate.operators import merge as M
 from staffgate.operators import reconcile as C
 from staffgate.operators import roster as R
 from staffgate.plans.hr import leavers_of
-from staffgate.plans.reconcile import Comparison, compare, materialized
+from staffgate.plans.reconcile import compare, tagged_changes
 from staffgate.rules import DEFAULT_AS_OF, Rules
-from staffgate.runtime import fresh_dir
+from staffgate.runtime import fresh_dir, materialize
 from staffgate.sources.snapshots import SnapshotStore
 from staffgate.sources.tables import Tables
 
@@ -31,35 +31,45 @@ SUMMARY_COLUMNS = ["new", "changed", "disabled", "upserted"]
 
 
 def plan_user_sync(
-    cmp: Comparison, as_of: dt.datetime = DEFAULT_AS_OF, iterations: int = credentials.DEFAULT_ITERATIONS
+    changes: DataFrame,
+    users: DataFrame,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    iterations: int = credentials.DEFAULT_ITERATIONS,
 ) -> DataFrame:
     """Next directory after inserts, updates, then disables, with a ``_change`` tag per row.
 
-    Changed accounts take the roster's fields; a new username that equals an
-    existing one ignoring case updates and reactivates that account instead of
-    inserting; other new rows are inserted with a hash of the legacy secret.
-    Disables come last and were chosen from the directory as it was.
+    ``changes`` is a change set ('new', 'changed', 'disabled' rows). Changed accounts take
+    the roster's fields; a new username that equals an existing one ignoring case, accents
+    and trailing spaces updates and reactivates that account instead of inserting; other
+    new rows are inserted with a hash of the legacy secret. Disables come last and were
+    chosen from the directory as it was.
     """
-    users = cmp.users
-    changed = M.roster_fields(cmp.changed, keep=("id",)).withColumnRenamed("id", "_account_id").withColumns(
+    changed_rows = changes.where(F.col("action") == "changed")
+    new_rows = changes.where(F.col("action") == "new")
+    disabled_ids = changes.where(F.col("action") == "disabled").select("id")
+    changed = M.roster_fields(changed_rows, keep=("id",)).withColumnRenamed("id", "_account_id").withColumns(
         {"_activate": F.lit(False), "_prio": F.lit(0)}
     )
-    case_variants = M.match_ignoring_case(M.roster_fields(cmp.new), users).withColumns(
+    case_variants = M.match_ignoring_case(M.roster_fields(new_rows), users).withColumns(
         {"_activate": F.lit(True), "_prio": F.lit(1)}
     )
     both = changed.unionByName(case_variants)
     updates = both.groupBy("_account_id").agg(
         F.min_by(F.struct(*[c for c in both.columns if c != "_account_id"]), F.col("_prio")).alias("_u")
     ).select("_account_id", "_u.*")
-    updated = M.apply_account_updates(users, updates, as_of, disabled_ids=cmp.to_disable.select("id"))
-    inserted_rows = cmp.new.join(case_variants.select("username"), "username", "left_anti")
+    updated = M.apply_account_updates(users, updates, as_of, disabled_ids=disabled_ids)
+    inserted_rows = new_rows.join(case_variants.select("username"), "username", "left_anti")
     secret = credentials.legacy_secret(F.col("username"))
-    inserted = M.new_accounts(
-        inserted_rows, users, credentials.hash_column(secret, iterations), as_of
-    )
+    inserted = M.new_accounts(inserted_rows, users, credentials.hash_column(secret, iterations), as_of)
     return updated.unionByName(inserted)
 
 
+def changes_of(t: Tables, rules: Rules = Rules()) -> DataFrame:
+    """Tonight's change set computed in one pass and written once to the work folder, since
+    the sync reads it several times."""
+    return materialize(tagged_changes(t, rules).drop("_stored_unit"), "changes")
+
+
 @dataclass
 class SyncResult:
     summary: DataFrame
@@ -71,14 +81,14 @@ def _store(spark: SparkSession, target: str | None, label: str) -> SnapshotStore
 
 
 def commit_user_sync(
-    spark: SparkSession, cmp: Comparison, target: str, as_of: dt.datetime = DEFAULT_AS_OF
+    spark: SparkSession, changes: DataFrame, users: DataFrame, target: str, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> tuple[int, DataFrame]:
     """Write the next directory to ``target`` as one snapshot; return its version and counts.
 
     The tagged plan is persisted so the snapshot and the counts come from the
     same rows, and each new account is hashed once.
     """
-    tagged = plan_user_sync(materialized(cmp), as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = plan_user_sync(changes, users, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         version = SnapshotStore(spark, target).commit(tagged.select(*M.USER_COLUMNS))
         counts = tagged.agg(
@@ -136,9 +146,10 @@ def run_sync_all(
     """
     t = Tables(spark, base, checked=True)
     root = target or fresh_dir(spark, "directory")
-    cmp = materialized(compare(t))
-    summary = C.sync_summary(cmp.change_set()).collect()[0]
-    guard = C.disable_guard(cmp.users, cmp.to_disable, max_fraction).collect()[0]
+    changes = changes_of(t)
+    summary = C.sync_summary(changes).collect()[0]
+    disabled = changes.where(F.col("action") == "disabled").select("id", "username")
+    guard = C.disable_guard(t.dir_users, disabled, max_fraction).collect()[0]
     aborted = bool(guard["exceeds"])
     dept_count = pos_count = None
     if metadata:
@@ -153,7 +164,7 @@ def run_sync_all(
             dept_count = _commit_catalog(spark, departments, f"{root}/departments")
             pos_count = _commit_catalog(spark, positions, f"{root}/positions")
     if not dry_run and not aborted:
-        commit_user_sync(spark, cmp, f"{root}/users", as_of)
+        commit_user_sync(spark, changes, t.dir_users, f"{root}/users", as_of)
     row = (
         summary["new"], summary["changed"], summary["disabled"], summary["upserted"], dept_count, pos_count, aborted,
     )
@@ -181,14 +192,14 @@ def sync_users(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_O
     if dry_run:
         return t.dir_users
     store = _store(spark, None, "users")
-    commit_user_sync(spark, compare(t), store.root, as_of)
+    commit_user_sync(spark, changes_of(t), t.dir_users, store.root, as_of)
     return store.read()
 
 
 def commit_directory_changes(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Apply tonight's change set as one snapshot commit; report inserted, updated and disabled."""
     t = Tables(spark, base, checked=True)
-    _, counts = commit_user_sync(spark, compare(t), fresh_dir(spark, "users"), as_of)
+    _, counts = commit_user_sync(spark, changes_of(t), t.dir_users, fresh_dir(spark, "users"), as_of)
     return counts
 
 

@@ -38,7 +38,7 @@ def test_sync_users_applies_change_set_and_converges(spark, tmp_path):
     cmp = compare(t)
     summary = C.sync_summary(cmp.change_set()).collect()[0]
     root = str(tmp_path / "users")
-    version, counts = sync.commit_user_sync(spark, cmp, root)
+    version, counts = sync.commit_user_sync(spark, sync.changes_of(t), t.dir_users, root)
     assert version == 1
     counts = counts.collect()[0]
     assert counts["disabled"] == summary["disabled"]
