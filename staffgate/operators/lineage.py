@@ -23,11 +23,11 @@ from staffgate.runtime import work_dir
 
 
 def parent_links(tokens: DataFrame) -> DataFrame:
-    """``id`` and ``parent_id`` (NULL for a root) of every ledger row."""
+    """``id`` and ``parent_id`` of every ledger row; NULL, '' or unknown parent tokens make a root."""
     refresh = tokens.where(F.col("type") == "refresh").groupBy(F.col("token").alias("_pt")).agg(
         F.min("id").alias("parent_id")
     )
-    rows = tokens.select("id", "parent_token")
+    rows = tokens.select("id", F.when(F.col("parent_token") != "", F.col("parent_token")).alias("parent_token"))
     return rows.join(refresh, rows["parent_token"] == refresh["_pt"], "left").select("id", "parent_id")
 
 

@@ -1,6 +1,6 @@
 -- One row per login session.
 WITH RECURSIVE parent AS (
-  SELECT a.id, (SELECT min(r.id) FROM auth_tokens r WHERE r.type = 'refresh' AND r.token = a.parent_token) AS pid FROM auth_tokens a),
+  SELECT a.id, (SELECT min(r.id) FROM auth_tokens r WHERE r.type = 'refresh' AND r.token = a.parent_token AND a.parent_token <> '') AS pid FROM auth_tokens a),
 walk(id, cur, depth) AS (
   SELECT id, id, 0 FROM parent
   UNION ALL
