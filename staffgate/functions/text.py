@@ -65,4 +65,5 @@ def bearer_token(authorization: str | Column) -> Column:
     """Text after the first space of an authorization value whose first word is 'bearer' in any case."""
     a = _col(authorization)
     pos = F.instr(a, " ")
-    return F.when((pos > 0) & (F.lower(F.substring_index(a, " ", 1)) == F.lit("bearer")), a.substr(pos + 1, F.length(a)))
+    is_bearer = (pos > 0) & (F.lower(F.substring_index(a, " ", 1)) == F.lit("bearer"))
+    return F.when(is_bearer, a.substr(pos + 1, F.length(a)))

@@ -123,7 +123,10 @@ def lookup_by(keys: DataFrame, key_col: str, users: DataFrame, user_key: str) ->
     """Each key with ``found`` and the lowest-id active account holding it (``id``, ``username``)."""
     j = join_first_active(keys, F.col(key_col), users, user_key, ["username"])
     return j.select(
-        key_col, F.col("a_id").isNotNull().alias("found"), F.col("a_id").alias("id"), F.col("a_username").alias("username")
+        key_col,
+        F.col("a_id").isNotNull().alias("found"),
+        F.col("a_id").alias("id"),
+        F.col("a_username").alias("username"),
     )
 
 
@@ -147,7 +150,9 @@ def record_errors(v: Column) -> Column:
         given = present_non_null(v, name)
         checks.append(F.when(given & ~is_type(val, "STRING"), F.lit(f"bad_type:{name}")))
         checks.append(
-            F.when(given & is_type(val, "STRING") & (F.length(field(v, name)) > _limit(name)), F.lit(f"too_long:{name}"))
+            F.when(
+                given & is_type(val, "STRING") & (F.length(field(v, name)) > _limit(name)), F.lit(f"too_long:{name}")
+            )
         )
     checks.append(
         F.when(present_non_null(v, "manager") & ~is_type(field_variant(v, "manager"), *INTEGER_TYPES),
@@ -169,7 +174,8 @@ def with_body(requests: DataFrame) -> DataFrame:
 def validate_records(requests: DataFrame) -> DataFrame:
     """``seq``, sorted ``errors`` and ``valid`` for each creation request."""
     v = F.col("_v")
-    return with_body(requests).select("seq", record_errors(v).alias("errors")).withColumn("valid", F.size("errors") == 0)
+    checked = with_body(requests).select("seq", record_errors(v).alias("errors"))
+    return checked.withColumn("valid", F.size("errors") == 0)
 
 
 def first_claims_win(candidates: DataFrame, keys: list[tuple[str, str]]) -> DataFrame:
@@ -211,7 +217,8 @@ def first_claims_win(candidates: DataFrame, keys: list[tuple[str, str]]) -> Data
             .groupBy("seq")
             .agg(F.min_by("_r", "_p").alias("clash"))
         )
-        step = materialize(winners.select("seq", F.lit(None).cast("string").alias("clash")).unionByName(losers), "decided")
+        accepted = winners.select("seq", F.lit(None).cast("string").alias("clash"))
+        step = materialize(accepted.unionByName(losers), "decided")
         out = out.unionByName(step)
         undecided = materialize(undecided.join(step.select("seq"), "seq", "left_anti"), "contested")
     return out

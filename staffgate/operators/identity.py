@@ -112,7 +112,9 @@ def provision(
     taken = users.select(directory_key("username").alias("_uk")).distinct().withColumn("_taken", F.lit(True))
     r = r.join(taken, directory_key(F.col("_new_username")) == F.col("_uk"), "left").drop("_uk")
     if link_by_name:
-        linked_ids = users.where(F.col("ms_oid").isNotNull()).select(F.col("id").alias("_lid"), F.lit(True).alias("_has_oid"))
+        linked_ids = users.where(F.col("ms_oid").isNotNull()).select(
+            F.col("id").alias("_lid"), F.lit(True).alias("_has_oid")
+        )
         r = r.join(linked_ids, r["user_id"] == linked_ids["_lid"], "left").drop("_lid")
         name_link = (F.col("candidates") == 1) & F.col("_has_oid").isNull()
     else:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from staffgate.functions.timestamps import ntz
 from staffgate.functions.ids import assign_ids
 from staffgate.functions.text import bearer_token
-from staffgate.functions.tokens import claims, decode, truncate_to_second
+from staffgate.functions.tokens import decode, is_object, is_type, truncate_to_second
 
 GRACE_SECONDS = 30
 REFRESH_TTL = dt.timedelta(days=7)
@@ -201,9 +201,16 @@ def apply_changes(tokens: DataFrame, changed: DataFrame, appended: DataFrame | N
 
 
 def subjects(tokens: DataFrame) -> DataFrame:
-    """Distinct string ``sub`` claims of the ledger's decodable tokens."""
-    c = claims(decode(F.col("token")))
-    return tokens.select(F.when(c["sub_is_string"], c["sub"]).alias("sub")).where(F.col("sub").isNotNull()).distinct()
+    """Distinct string ``sub`` claims of the ledger's decodable tokens.
+
+    The payload is parsed once into its own column; the claim is then read from it.
+    """
+    parsed = tokens.select(decode(F.col("token"))["payload"].alias("_p"))
+    p = F.when(is_object(F.col("_p")), F.col("_p"))
+    sub = F.when(
+        is_type(F.try_variant_get(p, "$.sub", "variant"), "STRING"), F.try_variant_get(p, "$.sub", "string")
+    )
+    return parsed.select(sub.alias("sub")).where(F.col("sub").isNotNull()).distinct()
 
 
 def string_collisions(tokens: DataFrame) -> DataFrame:

@@ -44,7 +44,10 @@ def session_roots(tokens: DataFrame, max_rounds: int = 64) -> DataFrame:
     settled = state.where(F.col("root").isNotNull()).count()
     for _ in range(max_rounds):
         target = state.select(
-            F.col("id").alias("_tid"), F.col("anc").alias("_tanc"), F.col("d").alias("_td"), F.col("root").alias("_troot")
+            F.col("id").alias("_tid"),
+            F.col("anc").alias("_tanc"),
+            F.col("d").alias("_td"),
+            F.col("root").alias("_troot"),
         )
         done = state.where(F.col("root").isNotNull())
         moving = state.where(F.col("root").isNull()).join(target, F.col("anc") == F.col("_tid"), "left")

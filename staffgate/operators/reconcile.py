@@ -245,7 +245,10 @@ def change_set_from_groups(groups: DataFrame) -> DataFrame:
                         unit_col.alias("stored_unit"))
 
     actions = F.array(
-        F.when(has_r & ~has_a, entry("new", F.lit(None).cast("long"), roster_values, F.lit(True), F.lit(None).cast("string"))),
+        F.when(
+            has_r & ~has_a,
+            entry("new", F.lit(None).cast("long"), roster_values, F.lit(True), F.lit(None).cast("string")),
+        ),
         F.when(has_r & has_a & differs, entry("changed", F.col("_a.id"), roster_values, F.col("_a.is_active"),
                                              F.col("_a.unit"))),
         F.when(has_a & F.coalesce(F.col("_a.is_active"), F.lit(False)) & F.coalesce(F.col("_leaver"), F.lit(False)),

@@ -14,7 +14,7 @@ from staffgate.operators import identity as I
 from staffgate.operators import ledger as L
 from staffgate.operators import requests as Q
 from staffgate.rules import DEFAULT_AS_OF
-from staffgate.runtime import fresh_dir, materialize
+from staffgate.runtime import ensure_parallel, fresh_dir, materialize
 from staffgate.sources.snapshots import SnapshotStore
 from staffgate.sources.tables import Tables
 
@@ -43,7 +43,7 @@ def directory_key_violations(spark: SparkSession, base: str) -> DataFrame:
 def lookup_users(spark: SparkSession, base: str) -> DataFrame:
     """Every token subject resolved to one active account by tax id."""
     t = Tables(spark, base)
-    return D.lookup_by(L.subjects(t.auth_tokens), "sub", t.dir_users, "cpf_cnpj")
+    return D.lookup_by(L.subjects(ensure_parallel(t.auth_tokens)), "sub", t.dir_users, "cpf_cnpj")
 
 
 def admin_flags(spark: SparkSession, base: str) -> DataFrame:
@@ -139,7 +139,8 @@ def search_users(spark: SparkSession, base: str) -> DataFrame:
     """Active accounts whose names contain the display names seen at single sign-on."""
     t = Tables(spark, base)
     v = F.try_parse_json(F.col("body"))
-    terms = Q.of_kind(t.api_requests, "sso", columns=Q.WITH_BODY).select(D.search_term(Q.field(v, "name")).alias("term"))
+    sso = Q.of_kind(t.api_requests, "sso", columns=Q.WITH_BODY)
+    terms = sso.select(D.search_term(Q.field(v, "name")).alias("term"))
     terms = terms.where(F.col("term").isNotNull()).distinct()
     hits = D.name_matches(terms, t.dir_users)
     return hits.join(t.dir_users.select("id", "username"), "id").select("term", "id", "username")

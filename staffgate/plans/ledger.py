@@ -15,7 +15,7 @@ from staffgate.operators import lineage as G
 from staffgate.operators import requests as Q
 from staffgate.operators.directory import active_by_id, first_active_by
 from staffgate.rules import DEFAULT_AS_OF
-from staffgate.runtime import fresh_dir
+from staffgate.runtime import ensure_parallel, fresh_dir
 from staffgate.sources.snapshots import SnapshotStore
 from staffgate.sources.tables import Tables
 
@@ -42,7 +42,7 @@ def verify_token_claims(
     spark: SparkSession, base: str, key: str | bytes = SIGNING_KEY, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Decode, check signature and expiry, and label every ledger token."""
-    ledger = Tables(spark, base).auth_tokens
+    ledger = ensure_parallel(Tables(spark, base).auth_tokens)
     cols = TK.verify(F.col("token"), _key(key), as_of)
     return ledger.select("id", *[c.alias(n) for n, c in cols.items()])
 
@@ -98,7 +98,8 @@ def audit(log: DataFrame, tokens: DataFrame, users: DataFrame, key: bytes) -> Da
 def audit_requests(spark: SparkSession, base: str, key: str | bytes = SIGNING_KEY) -> DataFrame:
     """Audit every logged protected call."""
     t = Tables(spark, base)
-    return audit(Q.of_kind(t.api_requests, "api", columns=Q.PROTECTED_CALL), t.auth_tokens, t.dir_users, _key(key))
+    calls = ensure_parallel(Q.of_kind(t.api_requests, "api", columns=Q.PROTECTED_CALL))
+    return audit(calls, t.auth_tokens, t.dir_users, _key(key))
 
 
 def token_string_collisions(spark: SparkSession, base: str) -> DataFrame:
