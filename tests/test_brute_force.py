@@ -285,3 +285,51 @@ def test_reporting_date_example(spark):
     assert (r["date_str"], r["last_week_start"], r["last_week_end"], r["month_label"], r["last_month"],
             r["last_month_iso"]) == ("September 14, 2023", "2023-09-04", "2023-09-10", "September 2023",
                                      "August 2023", "2023-08")
+
+
+def bearer(value):
+    if value is None or " " not in value:
+        return None
+    word, rest = value.split(" ", 1)
+    return rest if word.lower() == "bearer" else None
+
+
+def test_audit_requests(spark):
+    base = data_dir("sf0.01")
+    key = ledger.SIGNING_KEY.encode()
+    first_row = {}
+    for t in sorted(rows(base, "auth_tokens"), key=lambda r: r["id"]):
+        first_row.setdefault(t["token"], t)
+    accounts = {}
+    for u in sorted(rows(base, "dir_users"), key=lambda r: r["id"]):
+        if u["is_active"] is True and u["cpf_cnpj"] is not None:
+            accounts.setdefault(_key(u["cpf_cnpj"]), u)
+    expected, seen = {}, set()
+    for r in rows(base, "api_requests"):
+        if r["kind"] != "api" or r["seq"] in seen:
+            continue
+        seen.add(r["seq"])
+        token = r["cookie_access"] if r["cookie_access"] is not None else bearer(r["authorization"])
+        user = None
+        if token is None:
+            outcome = "no_token"
+        else:
+            status, payload = label(token, key, r["at"])
+            row = first_row.get(token)
+            account = accounts.get(_key(str(payload.get("sub")))) if payload and payload.get("sub") is not None else None
+            if status != "ok":
+                outcome = "invalid"
+            elif payload.get("type") != "access":
+                outcome = "wrong_type"
+            elif row is None or row["revoked"] is True:
+                outcome = "revoked"
+            elif account is None:
+                outcome = "unknown_user"
+            elif r["requires_manager"] is True and account["manager"] != 1:
+                outcome, user = "forbidden", account["id"]
+            else:
+                outcome, user = "allowed", account["id"]
+        expected[r["seq"]] = (user, outcome)
+    got = {r["seq"]: (r["user_id"], r["outcome"]) for r in ledger.audit_requests(spark, base).collect()}
+    assert got == expected
+    assert {o for _, o in expected.values()} >= {"no_token", "invalid", "revoked", "allowed"}
