@@ -333,3 +333,14 @@ def test_audit_requests(spark):
     got = {r["seq"]: (r["user_id"], r["outcome"]) for r in ledger.audit_requests(spark, base).collect()}
     assert got == expected
     assert {o for _, o in expected.values()} >= {"no_token", "invalid", "revoked", "allowed"}
+
+
+def test_sso_rerun_creates_nothing(spark, tmp_path):
+    base = data_dir("sf0.01")
+    first, store = directory.run_sso_provisioning(spark, base, target=str(tmp_path / "one"))
+    outcomes = {r["outcome"] for r in first.collect()}
+    assert "created" in outcomes and "linked_email" in outcomes
+    again, _ = directory.run_sso_provisioning(spark, base, users=store.read(), target=str(tmp_path / "two"))
+    assert again.where("outcome = 'created'").count() == 0
+    nxt = store.read()
+    assert nxt.select("id").distinct().count() == nxt.count()
