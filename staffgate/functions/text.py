@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 # Collation of the directory's text keys: case-, accent- and trailing-space-insensitive.
 DIRECTORY_COLLATION = "UNICODE_CI_AI_RTRIM"
-# Collation for substring search: case- and accent-insensitive.
-SEARCH_COLLATION = "UNICODE_CI_AI"
 
 # Characters removed anywhere from a tax id: the punctuation of CPF and CNPJ numbers.
 TAX_ID_PUNCTUATION = "./-"
@@ -45,11 +43,6 @@ def directory_key(c: str | Column) -> Column:
     return F.collate(_col(c), DIRECTORY_COLLATION)
 
 
-def search_text(c: str | Column) -> Column:
-    """Text for case- and accent-insensitive substring search."""
-    return F.collate(_col(c), SEARCH_COLLATION)
-
-
 def as_text(c: str | Column) -> Column:
     """Value as text with NULL turned into ''. Numbers become their decimal text."""
     return F.coalesce(_col(c).cast("string"), F.lit(""))

@@ -134,24 +134,6 @@ def disable_guard(users: DataFrame, to_disable: DataFrame, max_fraction: float |
     return out.withColumn("exceeds", exceeds)
 
 
-def drift_by_unit(new: DataFrame, changed: DataFrame, disabled_accounts: DataFrame) -> DataFrame:
-    """Per unit, how many accounts a sync creates, changes and disables.
-
-    New and changed rows count under the roster's unit, disabled ones under the
-    account's stored unit; NULL is one group and '' its own.
-    """
-    tags = (
-        new.select("unit", F.lit("new").alias("_a"))
-        .unionByName(changed.select("unit", F.lit("changed").alias("_a")))
-        .unionByName(disabled_accounts.select("unit", F.lit("disabled").alias("_a")))
-    )
-    return tags.groupBy("unit").agg(
-        F.count_if(F.col("_a") == "new").alias("new"),
-        F.count_if(F.col("_a") == "changed").alias("changed"),
-        F.count_if(F.col("_a") == "disabled").alias("disabled"),
-    )
-
-
 def tax_id_spelling_conflicts(person: DataFrame, roster: DataFrame, leaver_names: DataFrame) -> DataFrame:
     """Tax ids spelled more than one way, with whether they reach the roster and the leavers.
 

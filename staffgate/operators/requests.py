@@ -33,13 +33,6 @@ SESSION_CALL = ["seq", "at", "user_id", "cookie_access", "cookie_refresh", "new_
 WITH_BODY = ["seq", "at", "body"]
 
 
-def lag_seconds(log_at: Column | None = None, at: Column | None = None) -> Column:
-    """``logged_at - at`` in seconds, with fraction."""
-    log_at = F.col("logged_at") if log_at is None else log_at
-    at = F.col("at") if at is None else at
-    return F.timestamp_diff("MICROSECOND", at, log_at).cast("double") / F.lit(1_000_000.0)
-
-
 def is_late(delay_seconds: int = LATE_AFTER_SECONDS) -> Column:
     return F.timestamp_diff("MICROSECOND", F.col("at"), F.col("logged_at")) > F.lit(delay_seconds * 1_000_000)
 
@@ -89,12 +82,10 @@ def body_ok(v: Column) -> Column:
     )
 
 
-def ingest(log: DataFrame) -> DataFrame:
-    """Distinct requests with ``body_ok``."""
+def with_body_check(log: DataFrame) -> DataFrame:
+    """Distinct requests with ``body_ok``: whether the JSON body fits the request kind."""
     rows = distinct_requests(log).withColumn("_v", body())
-    return rows.select(
-        "seq", "at", "logged_at", "kind", "user_id", F.coalesce(body_ok(F.col("_v")), F.lit(False)).alias("body_ok")
-    )
+    return rows.withColumn("body_ok", F.coalesce(body_ok(F.col("_v")), F.lit(False))).drop("_v")
 
 
 def arrival_lag(log: DataFrame, delay_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:

@@ -222,9 +222,7 @@ def ingest_request_log(spark: SparkSession, base: str, target: str | None = None
     """Load the request log once per request, quarantine bad bodies, write the clean log by day."""
     t = Tables(spark, base, checked=True)
     root = target or fresh_dir(spark, "requests")
-    rows = Q.distinct_requests(t.api_requests).withColumn("_v", Q.body())
-    rows = rows.withColumn("body_ok", F.coalesce(Q.body_ok(F.col("_v")), F.lit(False))).drop("_v")
-    rows = rows.withColumn("day", F.to_date("at")).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = Q.with_body_check(t.api_requests).withColumn("day", F.to_date("at")).persist(StorageLevel.MEMORY_AND_DISK)
     rows.where(~F.col("body_ok")).write.mode("overwrite").parquet(f"{root}/quarantine")
     rows.where(F.col("body_ok")).drop("body_ok").write.mode("overwrite").partitionBy("day").parquet(f"{root}/clean")
     return rows.select("seq", "at", "logged_at", "kind", "user_id", "body_ok")

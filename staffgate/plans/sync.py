@@ -10,7 +10,6 @@ created, and commit each next table as one all-or-nothing snapshot.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -70,12 +69,6 @@ def changes_of(t: Tables, rules: Rules = Rules()) -> DataFrame:
     return materialize(tagged_changes(t, rules).drop("_stored_unit"), "changes")
 
 
-@dataclass
-class SyncResult:
-    summary: DataFrame
-    directory: DataFrame | None
-
-
 def _store(spark: SparkSession, target: str | None, label: str) -> SnapshotStore:
     return SnapshotStore(spark, target or fresh_dir(spark, label))
 

@@ -86,6 +86,7 @@ def test_initial_credentials_salted_and_verified(spark):
     out = sync.initial_credentials(spark, data_dir("sf0.001"), iterations=1000).collect()
     assert out and all(r["verifies"] for r in out)
     assert len({r["hashed_password"] for r in out}) == len(out)
+    # Made-up secrets for this test.
     a = credentials.hash_secret("same@@", 1000)
     b = credentials.hash_secret("same@@", 1000)
     assert a != b and credentials.verify_secret("same@@", a) and not credentials.verify_secret("other", a)
