@@ -239,3 +239,24 @@ def live_tokens_of_inactive(users: DataFrame, tokens: DataFrame, as_of: dt.datet
     return inactive.join(per_user, "user_id").select(
         F.col("user_id").alias("id"), "username", "live_refresh", "live_access", "latest_expiry"
     )
+
+
+def dormant_accounts(users: DataFrame, tokens: DataFrame, log: DataFrame, since: dt.datetime) -> DataFrame:
+    """Active accounts with no session activity at or after ``since``.
+
+    Activity is any issued ledger row (``created_at``) or logged login, rotation or logout
+    (``at``) claiming the account. Both sources are reduced to one latest time per user
+    with partial aggregation before they meet the directory. ``last_activity`` is NULL for
+    accounts never seen.
+    """
+    issued = tokens.groupBy("user_id").agg(F.max("created_at").alias("_t"))
+    requested = (
+        log.where(F.col("kind").isin("login", "refresh", "logout") & F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.max("at").alias("_t"))
+    )
+    last = issued.unionByName(requested).groupBy("user_id").agg(F.max("_t").alias("last_activity"))
+    accounts = users.where(F.col("is_active") == F.lit(True)).select(F.col("id").alias("user_id"), "username")
+    joined = accounts.join(last, "user_id", "left")
+    quiet = F.col("last_activity").isNull() | (F.col("last_activity") < ntz(since))
+    return joined.where(quiet).select(F.col("user_id").alias("id"), "username", "last_activity")

@@ -250,3 +250,12 @@ def approx_session_duration_quantiles(
 ) -> DataFrame:
     """Approximate median, 90th and 99th percentile session length per end state."""
     return G.duration_quantiles(_sessions(spark, base, as_of))
+
+
+DORMANT_AFTER = dt.timedelta(days=30)
+
+
+def dormant_accounts(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Active accounts without any session activity in the 30 days before ``as_of``."""
+    t = Tables(spark, base)
+    return L.dormant_accounts(t.dir_users, t.auth_tokens, t.api_requests, as_of - DORMANT_AFTER)
