@@ -19,6 +19,7 @@ from staffgate.functions.text import directory_key
 from staffgate.functions.tokens import is_object, is_type
 from staffgate.operators.directory import USER_COLUMNS, active, name_matches, search_term
 from staffgate.operators.requests import field, field_variant
+from staffgate.runtime import materialize
 
 IDENTITY_COLUMNS = [
     "seq", "oid", "email", "name", "given_name", "family_name", "preferred_username", "tenant_id", "roles", "reason",
@@ -140,6 +141,8 @@ def provision(
         (F.col("seq") != F.col("_first_oid")) | F.coalesce(F.col("seq") != F.col("_first_user"), F.lit(False))
     )
     r = r.withColumn("outcome", F.when(dup, F.lit("duplicate")).otherwise(F.col("outcome")))
+    # The decided rows feed both the next directory and the outcomes: write them once.
+    r = materialize(r.drop("_nk"), "provisioning")
     created = credentials.spread_for_hashing(
         assign_ids(r.where(F.col("outcome") == "created"), ["seq"], users.select("id"))
     )
