@@ -107,16 +107,17 @@ def user_admin_batch(spark: SparkSession, base: str, as_of: dt.datetime = DEFAUL
 
     The four kinds apply in that order, each judged against the directory the previous one
     left: a patch can reach an account created earlier in the batch, and a deletion sees
-    patched accounts. Each intermediate directory is checkpointed to cut the plan's lineage.
+    patched accounts. Each intermediate directory is written to the work folder to cut the
+    plan's lineage.
     Returns ``seq, kind, user_id, outcome`` and commits the final directory.
     """
     t = Tables(spark, base)
     log = t.api_requests
     users = t.dir_users
     created, users = D.import_users(Q.of_kind(log, "user_create", columns=Q.WITH_BODY), users, as_of)
-    users = users.checkpoint()
+    users = materialize(users, "admin-created")
     users, refused = D.patch_users(Q.of_kind(log, "user_patch", columns=Q.WITH_BODY), users, as_of)
-    users = users.checkpoint()
+    users = materialize(users, "admin-patched")
     patches = Q.of_kind(log, "user_patch", columns=Q.WITH_BODY).select(
         "seq", D.body_id(F.try_parse_json("body")).alias("user_id")
     )
@@ -124,7 +125,7 @@ def user_admin_batch(spark: SparkSession, base: str, as_of: dt.datetime = DEFAUL
         "seq", "user_id", F.coalesce("outcome", F.lit("applied")).alias("outcome")
     )
     deleted, users = D.soft_delete(Q.of_kind(log, "user_delete", columns=Q.WITH_BODY), users, as_of)
-    users = users.checkpoint()
+    users = materialize(users, "admin-deleted")
     reset, users = D.password_resets(Q.of_kind(log, "password_reset", columns=Q.WITH_BODY), users)
     _commit_users(spark, users, "admin")
     return (
