@@ -225,16 +225,23 @@ def string_collisions(tokens: DataFrame) -> DataFrame:
     return groups.where(F.col("_n") >= 2).drop("_n")
 
 
-def live_tokens_of_inactive(users: DataFrame, tokens: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Inactive accounts still holding unrevoked, unexpired tokens, with counts and latest expiry."""
-    live = tokens.where(
-        ~F.coalesce(F.col("revoked"), F.lit(False)) & (F.col("expires_at") > ntz(as_of))
-    )
-    per_user = live.groupBy("user_id").agg(
+def live_tokens_per_user(tokens: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Per user, unrevoked tokens still valid at ``as_of``: counts by type and latest expiry.
+
+    A partial aggregation, so an account owning a large share of the ledger is combined
+    map-side.
+    """
+    live = tokens.where(~F.coalesce(F.col("revoked"), F.lit(False)) & (F.col("expires_at") > ntz(as_of)))
+    return live.groupBy("user_id").agg(
         F.count_if(F.col("type") == "refresh").alias("live_refresh"),
         F.count_if(F.col("type") == "access").alias("live_access"),
         F.max("expires_at").alias("latest_expiry"),
     )
+
+
+def live_tokens_of_inactive(users: DataFrame, tokens: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Inactive accounts still holding unrevoked, unexpired tokens, with counts and latest expiry."""
+    per_user = live_tokens_per_user(tokens, as_of)
     inactive = users.where(F.col("is_active") == F.lit(False)).select(F.col("id").alias("user_id"), "username")
     return inactive.join(per_user, "user_id").select(
         F.col("user_id").alias("id"), "username", "live_refresh", "live_access", "latest_expiry"

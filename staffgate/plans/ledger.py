@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from staffgate.functions import tokens as TK
 from staffgate.functions.text import directory_key
 from staffgate.operators import ledger as L
+from staffgate.operators import reconcile as C
 from staffgate.operators import lineage as G
 from staffgate.operators import requests as Q
 from staffgate.operators.directory import active_by_id, first_active_by
+from staffgate.plans.hr import leavers_of
 from staffgate.rules import DEFAULT_AS_OF
 from staffgate.runtime import ensure_parallel, fresh_dir
 from staffgate.sources.snapshots import SnapshotStore
@@ -259,3 +261,18 @@ def dormant_accounts(spark: SparkSession, base: str, as_of: dt.datetime = DEFAUL
     """Active accounts without any session activity in the 30 days before ``as_of``."""
     t = Tables(spark, base)
     return L.dormant_accounts(t.dir_users, t.auth_tokens, t.api_requests, as_of - DORMANT_AFTER)
+
+
+def leavers_with_live_tokens(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Accounts tonight's sync will disable that still hold live tokens.
+
+    Disabling an account leaves its tokens alone, so these sessions stay usable until they
+    expire unless they are revoked together with the account.
+    """
+    t = Tables(spark, base)
+    names = C.cleaned_leaver_names(leavers_of(t))
+    to_disable = C.users_to_disable(names, t.dir_users).withColumnRenamed("id", "user_id")
+    live = L.live_tokens_per_user(t.auth_tokens, as_of)
+    return to_disable.join(live, "user_id").select(
+        F.col("user_id").alias("id"), "username", "live_refresh", "live_access", "latest_expiry"
+    )
