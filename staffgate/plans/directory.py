@@ -70,7 +70,7 @@ def import_users(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS
     outcomes, nxt = D.import_users(Q.of_kind(t.api_requests, "user_create", columns=Q.WITH_BODY), t.dir_users, as_of)
     outcomes = outcomes.persist(StorageLevel.MEMORY_AND_DISK)
     store = _commit_users(spark, nxt, "import")
-    outcomes.where(F.col("outcome") != "created").write.mode("overwrite").parquet(f"{store.root}-refused")
+    outcomes.where(F.col("outcome") != "created").write.parquet(f"{store.root}-refused")
     return outcomes
 
 
@@ -79,7 +79,7 @@ def patch_users(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_
     t = Tables(spark, base)
     nxt, refused = D.patch_users(Q.of_kind(t.api_requests, "user_patch", columns=Q.WITH_BODY), t.dir_users, as_of)
     store = _commit_users(spark, nxt, "patch")
-    refused.write.mode("overwrite").parquet(f"{store.root}-refused")
+    refused.write.parquet(f"{store.root}-refused")
     return store.read().select(
         "id", "username", "email", "full_name", "unit", "job", "branche", "manager", "cpf_cnpj",
         "profile_picture_url", "updated_at",
@@ -175,7 +175,7 @@ def run_sso_provisioning(
     outcomes, nxt = I.provision(resolved, users, as_of)
     store = SnapshotStore(spark, target or fresh_dir(spark, "sso"))
     store.commit(nxt)
-    identities.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{store.root}-quarantine")
+    identities.where(F.col("reason").isNotNull()).write.parquet(f"{store.root}-quarantine")
     per_seq = identities.select("seq", "reason").join(outcomes.select("seq", "outcome"), "seq", "left").select(
         "seq", F.coalesce("reason", "outcome").alias("outcome")
     ).withColumn("is_new_user", F.col("outcome") == "created")
@@ -224,6 +224,6 @@ def ingest_request_log(spark: SparkSession, base: str, target: str | None = None
     t = Tables(spark, base, checked=True)
     root = target or fresh_dir(spark, "requests")
     rows = Q.with_body_check(t.api_requests).withColumn("day", F.to_date("at")).persist(StorageLevel.MEMORY_AND_DISK)
-    rows.where(~F.col("body_ok")).write.mode("overwrite").parquet(f"{root}/quarantine")
-    rows.where(F.col("body_ok")).drop("body_ok").write.mode("overwrite").partitionBy("day").parquet(f"{root}/clean")
+    rows.where(~F.col("body_ok")).write.parquet(f"{root}/quarantine")
+    rows.where(F.col("body_ok")).drop("body_ok").write.partitionBy("day").parquet(f"{root}/clean")
     return rows.select("seq", "at", "logged_at", "kind", "user_id", "body_ok")

@@ -124,7 +124,7 @@ def revoke_tokens(spark: SparkSession, base: str, target: str | None = None) ->
     t = Tables(spark, base)
     logouts = Q.of_kind(t.api_requests, "logout", columns=Q.SESSION_CALL)
     changed, refused = L.revoke_with_grace(t.auth_tokens, _logout_tokens(logouts))
-    refused.write.mode("overwrite").parquet(f"{target or fresh_dir(spark, 'revoke')}/refused")
+    refused.write.parquet(f"{target or fresh_dir(spark, 'revoke')}/refused")
     return changed
 
 

@@ -63,9 +63,9 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a commit marker) through the cluster file system."""
+    """Write a new small text file (a commit marker); an existing file is never replaced."""
     fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, True)
+    out = fs.create(hpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:

@@ -1,20 +1,30 @@
 """Versioned, all-or-nothing table snapshots on any Hadoop-compatible file system.
 
-Each commit writes a whole table to a new ``v=<n>`` folder. Spark's output
-committer moves task files into place and writes ``_SUCCESS`` only when the
-whole job succeeded, so a version without that marker is an aborted write:
-readers skip it, and the next commit reuses and overwrites its number. A
-failed write therefore leaves the previous snapshot current, and a rerun after
-a failure produces the same version.
+Each commit writes a whole table into a new attempt folder under ``v=<n>``.
+Spark's output committer moves task files into place and writes ``_SUCCESS``
+only when the whole job succeeded, so an attempt without that marker is an
+aborted write: readers skip it, nothing is ever deleted or overwritten, and a
+failed write leaves the previous snapshot current. Retrying a version (a rerun
+after a failure, or a replayed streaming batch) adds a newer attempt to the
+same version, and readers take the newest completed attempt.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staffgate.runtime import list_dirs, path_exists
 
 _PREFIX = "v="
+_ATTEMPT = "attempt-"
+
+
+def new_attempt() -> str:
+    """A folder name that sorts after every earlier attempt."""
+    return f"{_ATTEMPT}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 class SnapshotStore:
@@ -25,13 +35,22 @@ class SnapshotStore:
     def _path(self, version: int) -> str:
         return f"{self.root}/{_PREFIX}{version:06d}"
 
+    def _committed(self, version: int) -> str | None:
+        """Path of the newest completed attempt of ``version``."""
+        folder = self._path(version)
+        done = [
+            name for name in list_dirs(self.spark, folder)
+            if name.startswith(_ATTEMPT) and path_exists(self.spark, f"{folder}/{name}/_SUCCESS")
+        ]
+        return f"{folder}/{max(done)}" if done else None
+
     def versions(self) -> list[int]:
         """Committed versions, oldest first."""
         out = []
         for name in list_dirs(self.spark, self.root):
             if name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
                 version = int(name[len(_PREFIX):])
-                if path_exists(self.spark, f"{self._path(version)}/_SUCCESS"):
+                if self._committed(version) is not None:
                     out.append(version)
         return sorted(out)
 
@@ -42,13 +61,13 @@ class SnapshotStore:
     def commit(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as ``version`` (default: the next one) and return its number.
 
-        Writing an explicit version again replaces it, which makes a retried
-        streaming micro-batch idempotent when versions follow batch ids.
+        Committing an explicit version again adds a newer attempt that readers prefer,
+        which makes a retried streaming micro-batch idempotent when versions follow batch ids.
         """
         if version is None:
             current = self.current_version()
             version = 1 if current is None else current + 1
-        df.write.mode("overwrite").parquet(self._path(version))
+        df.write.parquet(f"{self._path(version)}/{new_attempt()}")
         return version
 
     def latest_at_most(self, version: int) -> int | None:
@@ -58,6 +77,7 @@ class SnapshotStore:
 
     def read(self, version: int | None = None) -> DataFrame:
         version = self.current_version() if version is None else version
-        if version is None:
+        path = None if version is None else self._committed(version)
+        if path is None:
             raise FileNotFoundError(f"no committed snapshot under {self.root}")
-        return self.spark.read.parquet(self._path(version))
+        return self.spark.read.parquet(path)
