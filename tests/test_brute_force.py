@@ -155,7 +155,9 @@ def test_import_users_decides_in_request_order(spark):
     assert got == expected
 
 
-LIMITS = {"username": 100, "cpf_cnpj": 20, "registration_number": 50, "hashed_password": 500, "profile_picture_url": 1000}
+LIMITS = {
+    "username": 100, "cpf_cnpj": 20, "registration_number": 50, "hashed_password": 500, "profile_picture_url": 1000,
+}
 STRINGS = ["username", "email", "ms_oid", "full_name", "first_name", "last_name", "hashed_password", "unit", "job",
            "branche", "cpf_cnpj", "registration_number", "profile_picture_url"]
 
@@ -239,10 +241,12 @@ def test_resolve_identities(spark):
     for i in ids:
         by_oid = sorted(u["id"] for u in active if u["ms_oid"] is not None and u["ms_oid"] == i["oid"])
         by_email = sorted(u["id"] for u in active if u["email"] is not None and _key(u["email"]) == _key(i["email"]))
-        term = (i["name"] or "").split("|", 1)[0].strip() or (i["preferred_username"] or "") or i["email"].split("@", 1)[0]
+        term = (i["name"] or "").split("|", 1)[0].strip()
+        term = term or (i["preferred_username"] or "") or i["email"].split("@", 1)[0]
         by_name = sorted(
             u["id"] for u in active
-            if term and any(u[c] is not None and fold(term) in fold(u[c]) for c in ("full_name", "first_name", "last_name"))
+            if term
+            and any(u[c] is not None and fold(term) in fold(u[c]) for c in ("full_name", "first_name", "last_name"))
         )
         for how, hits in (("oid", by_oid), ("email", by_email), ("name", by_name)):
             if hits:
@@ -250,7 +254,8 @@ def test_resolve_identities(spark):
                 break
         else:
             expected[i["seq"]] = (None, "none", 0)
-    got = {r["seq"]: (r["user_id"], r["matched_by"], r["candidates"]) for r in directory.resolve_identities(spark, base).collect()}
+    resolved = directory.resolve_identities(spark, base).collect()
+    got = {r["seq"]: (r["user_id"], r["matched_by"], r["candidates"]) for r in resolved}
     assert got == expected
     assert {v[1] for v in expected.values()} == {"oid", "email", "name", "none"}
 
@@ -316,7 +321,8 @@ def test_audit_requests(spark):
         else:
             status, payload = label(token, key, r["at"])
             row = first_row.get(token)
-            account = accounts.get(_key(str(payload.get("sub")))) if payload and payload.get("sub") is not None else None
+            sub = payload.get("sub") if payload else None
+            account = accounts.get(_key(str(sub))) if sub is not None else None
             if status != "ok":
                 outcome = "invalid"
             elif payload.get("type") != "access":
