@@ -18,10 +18,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality counts, whether it fails a base rule, and the filter's verdict."""
-    docs = quality.measure(_table(spark, folder, "documents").select("doc_id", "text"))
+    judged = quality.judge(_table(spark, folder, "documents").select("doc_id", "text"), quality.style_rules())
     failed = quality.too_short(F.col("n_words")) | quality.too_repetitive(F.col("n_repeat_words"), F.col("n_words"))
-    judged = quality.judge(docs, quality.style_rules())
-    return judged.select(
+    return quality.measure(judged).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & F.col("rejected_by").isNull()).alias("kept"),
     )
