@@ -23,7 +23,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near-duplicates."""
     groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    kept = docs.join(groups.where("doc_id = component_id"), "doc_id", "left_semi")
+    return kept.select(*docs.columns).dropDuplicates(["doc_id"])
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +36,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target shares."""
     sizes = materialize(docs.select("doc_id", "source", word_count(whole()).alias("size")), "sizes")
-    taken = mixing.take(sizes).where("copies > 0").select("doc_id", "copies")
-    return mixing.repeat(docs.join(taken, "doc_id")).select(*docs.columns)
+    taken = mixing.take(sizes).where("copies > 0")
+    repeats = taken.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"))
+    return docs.join(repeats, "doc_id").select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

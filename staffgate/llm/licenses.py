@@ -1,6 +1,6 @@
 """Find licence statements by the Dice coefficient over word bigrams.
 
-Lines, and blocks of lines between blank ones, are normalised to lower-case words and compared with
+Lines, and blocks of lines between blank ones none of whose lines match, are normalised to lower-case words and compared with
 templates: short notices and the paragraphs of common licence texts. Two sets of bigrams of sizes a
 and b can reach a Dice coefficient of d only if a / b lies between d / (2 - d) and (2 - d) / d, so
 passages are first dropped by size, then compared with the templates of fitting size only.
@@ -90,10 +90,21 @@ def best_match(passage: Column, templates: Mapping[str, Sequence[str]] = TEMPLAT
     return F.when(possible, let(words, lambda w: let(_bigrams(w), compare)))
 
 
+def _in_block(block: Column, min_dice: float) -> Column:
+    """The lines of a block that state a licence, or else the block if it does as a whole."""
+
+    def stated(passages: Column) -> Column:
+        judged = F.transform(passages, lambda one: F.struct(one.alias("passage"), best_match(one, min_dice=min_dice).alias("match")))
+        return F.filter(judged, lambda one: one["match"].isNotNull())
+
+    several = F.contains(block, F.lit("\n"))
+    return let(stated(F.split(block, "\n")), lambda lines: F.when((F.size(lines) > 0) | ~several, lines).otherwise(stated(F.array(block))))
+
+
 def scan(docs: DataFrame, text: str = "text", min_dice: float = MIN_DICE) -> DataFrame:
     """One row per licence statement: the columns of ``docs`` but the text, with ``license``, ``dice`` and ``passage``."""
     body = whole(text)
-    blocks = F.filter(F.split(body, r"\n[\x20\t\r]*\n"), lambda block: F.contains(block, F.lit("\n")))
-    passages = docs.select(*[c for c in docs.columns if c != text], F.explode(F.concat(F.split(body, "\n"), blocks)).alias("passage"))
-    found = passages.withColumn("_match", best_match(F.col("passage"), min_dice=min_dice)).where("_match is not null")
-    return found.select("*", "_match.license", "_match.dice").drop("_match")
+    others = [c for c in docs.columns if c not in (text, "passage", "license", "dice")]
+    blocks = docs.select(*others, F.explode(F.split(whole(text), r"\n[\x20\t\r]*\n")).alias("_block"))
+    found = blocks.select(*others, F.explode(_in_block(F.col("_block"), min_dice)).alias("_found"))
+    return found.select(*others, "_found.passage", "_found.match.license", "_found.match.dice")

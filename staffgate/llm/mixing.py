@@ -54,6 +54,7 @@ def take(
 ) -> DataFrame:
     """``docs`` with ``source_size``, ``target`` and ``copies``, the number of times to take each document.
 
+    Columns of these names are replaced.
     ``docs`` is read twice, so ``size`` should be cheap to read again. Equal inputs and seeds
     give equal mixes.
     """
@@ -75,20 +76,14 @@ def take(
     starts = bins.select(*bin_keys, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start")).join(targets, "_source")
     in_bin = Window.partitionBy(*bin_keys).orderBy(size, order, doc_id)
     ranked = binned.withColumn("_rank", F.row_number().over(in_bin)).join(starts, bin_keys)
-    return ranked.select(*[docs[c] for c in docs.columns], "source_size", "target", _crossings(seed).alias("copies"))
+    others = [docs[c] for c in docs.columns if c not in ("source_size", "target", "copies")]
+    return ranked.select(*others, starts["source_size"], starts["target"], _crossings(starts, seed).alias("copies"))
 
 
-def _crossings(seed: int) -> Column:
+def _crossings(starts: DataFrame, seed: int) -> Column:
     """Whole numbers crossed by the running sum of expected copies at this document."""
-    expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    expected = F.when(starts["source_size"] > 0, starts["target"] / starts["source_size"]).otherwise(0.0)
     offset = F.pmod(F.xxhash64(F.lit(seed), F.col("_source")), F.lit(1024)) / 1024
     place = F.col("_start") + F.col("_rank")
     crossed = F.floor(offset + place * expected) - F.floor(offset + (place - 1) * expected)
     return F.least(crossed, F.ceil(expected)).cast("long")
-
-
-def repeat(taken: DataFrame) -> DataFrame:
-    """One row for every copy to take."""
-    kept = [c for c in taken.columns if c not in ("copies", "source_size", "target")]
-    copies = taken.where(F.col("copies") > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return copies.select(*kept)

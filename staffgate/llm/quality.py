@@ -155,7 +155,7 @@ def judge(docs: DataFrame, rules: Sequence[Rule] | None = None, sample_rows: int
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with the counts that quality reports show: words, their characters, symbols and repeats."""
+    """``docs`` with the counts that quality reports show, in place of any columns of their names."""
     counts = lambda found: F.struct(
         F.size(found).cast("long").alias("n_words"),
         F.aggregate(found, F.lit(0).cast("long"), lambda total, word: total + F.length(word)).alias("word_chars"),
@@ -165,4 +165,6 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     measured = docs.withColumns({
         "_words": let(words(body), counts), "n_symbols": symbol_count(body), "n_dup_lines": repeated_lines(body),
     })
-    return measured.select(*docs.columns, "_words.n_words", "_words.word_chars", "n_symbols", "n_dup_lines", "_words.n_repeat_words")
+    names = ["_words.n_words", "_words.word_chars", "n_symbols", "n_dup_lines", "_words.n_repeat_words"]
+    others = [c for c in docs.columns if c not in {name.removeprefix("_words.") for name in names}]
+    return measured.select(*others, *names)
