@@ -1,14 +1,14 @@
 """Case and accent folding for text search.
 
-Folding lower-cases a string and replaces every Latin letter that carries
-diacritics by its base letter. The replacement table is built from Unicode's
-canonical decompositions (a letter whose decomposition is one ASCII letter
-plus combining marks) over the Latin-1 Supplement and Latin Extended-A/B
-blocks, and applied with Spark's ``translate``.
+Folding lower-cases a string, replaces every Latin letter that carries diacritics
+by its base letter and drops combining marks. The replacement table is built from
+Unicode's canonical decompositions (a letter whose decomposition is one ASCII letter
+plus combining marks) and applied with Spark's ``translate``.
 """
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 from pyspark.sql import Column
@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 def _fold_table() -> tuple[str, str]:
     accented, plain = [], []
-    for cp in range(0x00C0, 0x0250):
-        ch = chr(cp)
-        if ch != ch.lower():
+    for ch in map(chr, range(0x80, sys.maxunicode + 1)):
+        if not unicodedata.decomposition(ch) or ch != ch.lower():
             continue
         decomposed = unicodedata.normalize("NFD", ch)
         base = decomposed[0]
@@ -35,5 +34,5 @@ ACCENTED, PLAIN = _fold_table()
 
 
 def fold(c: Column) -> Column:
-    """Lower-case ``c`` and strip diacritics from Latin letters."""
-    return F.translate(F.lower(c), ACCENTED, PLAIN)
+    """Lower-case ``c`` and strip diacritics, written as one letter or as combining marks."""
+    return F.regexp_replace(F.translate(F.lower(c), ACCENTED, PLAIN), r"\p{M}+", "")

@@ -14,11 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _default_buckets(df: DataFrame) -> int:
-    try:
-        return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    except (TypeError, ValueError):
-        return 200
+# Fixed, so that a rerun under other Spark settings gives the same ids.
+BUCKETS = 1024
 
 
 def assign_ids(
@@ -26,18 +23,17 @@ def assign_ids(
     order_by: list[str | Column],
     existing_ids: DataFrame,
     id_col: str = "id",
-    buckets: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Add ``id_col`` with fresh ids above the greatest id in ``existing_ids``.
 
     ``order_by`` should identify each row, so that reruns give the same ids.
     """
-    n = buckets or _default_buckets(rows)
     start = existing_ids.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    numbered = rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(n))).withColumn(
+    numbered = rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets))).withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*keys))
     )
     return numbered.withColumn(
-        id_col, (start + 1 + (F.col("_rn") - 1) * F.lit(n) + F.col("_bucket")).cast("long")
+        id_col, (start + 1 + (F.col("_rn") - 1) * F.lit(buckets) + F.col("_bucket")).cast("long")
     ).drop("_bucket", "_rn")

@@ -19,6 +19,7 @@ from staffgate.functions.timestamps import ntz
 
 _BLOCK = 64
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_YEAR_1, _YEAR_9999_ENDS = -62_135_596_800, 253_402_300_799
 _NUMERIC = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -63,8 +64,12 @@ def is_type(v: Column, *names: str) -> Column:
 
 
 def epoch_to_ntz(seconds: Column) -> Column:
-    """UTC wall-clock timestamp (without zone) of epoch seconds, to the microsecond."""
-    micros = (seconds * F.lit(1_000_000)).cast("long")
+    """UTC wall-clock timestamp (without zone) of epoch seconds, to the microsecond.
+
+    Seconds outside the years 1 to 9999 give NULL.
+    """
+    possible = F.when(seconds.between(_YEAR_1, _YEAR_9999_ENDS), seconds)
+    micros = (possible * F.lit(1_000_000)).cast("long")
     return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
 
 

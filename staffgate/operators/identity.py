@@ -164,8 +164,9 @@ def provision(
         ts.alias("created_at"),
         ts.alias("updated_at"),
     )
-    links = r.where(F.col("outcome").isin("linked_email", "linked_name")).select(
-        F.col("user_id").alias("id"), F.col("oid").alias("_link_oid")
+    # Several identities can link one account: the last one's object id stands.
+    links = r.where(F.col("outcome").isin("linked_email", "linked_name")).groupBy(F.col("user_id").alias("id")).agg(
+        F.max_by("oid", "seq").alias("_link_oid")
     )
     nxt = users.join(links, "id", "left").withColumns(
         {

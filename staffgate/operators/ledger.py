@@ -248,17 +248,20 @@ def live_tokens_of_inactive(users: DataFrame, tokens: DataFrame, as_of: dt.datet
     )
 
 
-def dormant_accounts(users: DataFrame, tokens: DataFrame, log: DataFrame, since: dt.datetime) -> DataFrame:
-    """Active accounts with no session activity at or after ``since``.
+def dormant_accounts(
+    users: DataFrame, tokens: DataFrame, log: DataFrame, since: dt.datetime, until: dt.datetime
+) -> DataFrame:
+    """Active accounts with no session activity from ``since`` to ``until``; later activity is not looked at.
 
     Activity is any issued ledger row (``created_at``) or logged login, rotation or logout
     (``at``) claiming the account. Both sources are reduced to one latest time per user
     with partial aggregation before they meet the directory. ``last_activity`` is NULL for
     accounts never seen.
     """
-    issued = tokens.groupBy("user_id").agg(F.max("created_at").alias("_t"))
+    issued = tokens.where(F.col("created_at") <= ntz(until)).groupBy("user_id").agg(F.max("created_at").alias("_t"))
     requested = (
         log.where(F.col("kind").isin("login", "refresh", "logout") & F.col("user_id").isNotNull())
+        .where(F.col("at") <= ntz(until))
         .groupBy("user_id")
         .agg(F.max("at").alias("_t"))
     )

@@ -22,32 +22,36 @@ from staffgate.functions.timestamps import ntz
 from staffgate.runtime import work_dir
 
 
-def parent_links(tokens: DataFrame) -> DataFrame:
-    """``id`` and ``parent_id`` of every ledger row; NULL, '' or unknown parent tokens make a root."""
-    refresh = tokens.where(F.col("type") == "refresh").groupBy(F.col("token").alias("_pt")).agg(
-        F.min("id").alias("parent_id")
-    )
-    rows = tokens.select("id", F.when(F.col("parent_token") != "", F.col("parent_token")).alias("parent_token"))
-    return rows.join(refresh, rows["parent_token"] == refresh["_pt"], "left").select("id", "parent_id")
+def parent_links(tokens: DataFrame, refresh: DataFrame) -> DataFrame:
+    """``id`` and ``parent_id`` of every row of ``tokens``; NULL, '' or unknown parent tokens make a root.
+
+    Rows that name no parent are set aside, since their equal keys would all meet in one task.
+    """
+    parents = refresh.groupBy(F.col("token").alias("parent_token")).agg(F.min("id").alias("parent_id"))
+    named = F.coalesce(F.col("parent_token") != "", F.lit(False))
+    linked = tokens.where(named).select("id", "parent_token").join(parents, "parent_token", "left").select("id", "parent_id")
+    return linked.unionByName(tokens.where(~named).select("id", F.lit(None).cast("long").alias("parent_id")))
+
 
+def session_roots(tokens: DataFrame) -> DataFrame:
+    """``id, root_id, depth`` for every ledger row; rows that never reach a root get NULLs.
 
-def session_roots(tokens: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``id, root_id, depth`` for every ledger row; rows that never reach a root get NULLs."""
+    Only refresh tokens can be parents, so links are followed among those; the other rows take
+    their parent's root in one last join.
+    """
     work_dir(tokens.sparkSession)
-    links = parent_links(tokens)
-    state = links.select(
+    is_refresh = F.coalesce(F.col("type") == "refresh", F.lit(False))
+    refresh, others = tokens.where(is_refresh), tokens.where(~is_refresh)
+    state = parent_links(refresh, refresh).select(
         "id",
         F.col("parent_id").alias("anc"),
         F.when(F.col("parent_id").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("d"),
         F.when(F.col("parent_id").isNull(), F.col("id")).alias("root"),
     ).checkpoint()
-    settled = state.where(F.col("root").isNotNull()).count()
-    for _ in range(max_rounds):
+    settled, before = state.where(F.col("root").isNotNull()).count(), None
+    while settled != before:
         target = state.select(
-            F.col("id").alias("_tid"),
-            F.col("anc").alias("_tanc"),
-            F.col("d").alias("_td"),
-            F.col("root").alias("_troot"),
+            F.col("id").alias("_tid"), F.col("anc").alias("_tanc"), F.col("d").alias("_td"), F.col("root").alias("_troot")
         )
         done = state.where(F.col("root").isNotNull())
         moving = state.where(F.col("root").isNull()).join(target, F.col("anc") == F.col("_tid"), "left")
@@ -58,15 +62,13 @@ def session_roots(tokens: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("_troot").alias("root"),
         )
         state = done.unionByName(moved).checkpoint()
-        now_settled = state.where(F.col("root").isNotNull()).count()
-        if now_settled == settled:
-            break
-        settled = now_settled
-    return state.select(
-        "id",
-        F.col("root").alias("root_id"),
-        F.when(F.col("root").isNotNull(), F.col("d")).cast("int").alias("depth"),
-    )
+        before, settled = settled, state.where(F.col("root").isNotNull()).count()
+    found = state.select("id", F.col("root").alias("root_id"), F.when(F.col("root").isNotNull(), F.col("d")).cast("int").alias("depth"))
+    links = parent_links(others, refresh)
+    parents = found.select(F.col("id").alias("parent_id"), "root_id", F.col("depth") + 1)
+    attached = links.where("parent_id is not null").join(parents.toDF("parent_id", "root_id", "depth"), "parent_id")
+    alone = links.where("parent_id is null").select("id", F.col("id").alias("root_id"), F.lit(0).alias("depth"))
+    return found.unionByName(attached.select("id", "root_id", "depth")).unionByName(alone)
 
 
 def session_summary(tokens: DataFrame, roots: DataFrame, as_of: dt.datetime) -> DataFrame:

@@ -17,7 +17,7 @@ from staffgate.operators import requests as Q
 from staffgate.operators.directory import active_by_id, first_active_by
 from staffgate.plans.hr import leavers_of
 from staffgate.rules import DEFAULT_AS_OF
-from staffgate.runtime import ensure_parallel, fresh_dir
+from staffgate.runtime import fresh_dir
 from staffgate.sources.snapshots import SnapshotStore
 from staffgate.sources.tables import Tables
 
@@ -44,7 +44,7 @@ def verify_token_claims(
     spark: SparkSession, base: str, key: str | bytes = SIGNING_KEY, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Decode, check signature and expiry, and label every ledger token."""
-    ledger = ensure_parallel(Tables(spark, base).auth_tokens)
+    ledger = Tables(spark, base).auth_tokens
     cols = TK.verify(F.col("token"), _key(key), as_of)
     return ledger.select("id", *[c.alias(n) for n, c in cols.items()])
 
@@ -100,7 +100,7 @@ def audit(log: DataFrame, tokens: DataFrame, users: DataFrame, key: bytes) -> Da
 def audit_requests(spark: SparkSession, base: str, key: str | bytes = SIGNING_KEY) -> DataFrame:
     """Audit every logged protected call."""
     t = Tables(spark, base)
-    calls = ensure_parallel(Q.of_kind(t.api_requests, "api", columns=Q.PROTECTED_CALL))
+    calls = Q.of_kind(t.api_requests, "api", columns=Q.PROTECTED_CALL)
     return audit(calls, t.auth_tokens, t.dir_users, _key(key))
 
 
@@ -164,7 +164,9 @@ def append_sessions(spark: SparkSession, base: str, target: str | None = None) -
     store.commit(t.auth_tokens.unionByName(rows.select(*L.LEDGER_COLUMNS)))
     appended = store.read().join(rows.select("id", "seq"), "id")
     rows.unpersist()
-    return appended.select("seq", "type", *[c for c in L.LEDGER_COLUMNS])
+    return appended.select(
+        "seq", "type", "id", "user_id", "token", "parent_token", "revoked", "consumed_at", "expires_at", "created_at", "updated_at"
+    )
 
 
 def judge_rotations(log: DataFrame, tokens: DataFrame, users: DataFrame) -> DataFrame:
@@ -260,7 +262,7 @@ DORMANT_AFTER = dt.timedelta(days=30)
 def dormant_accounts(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Active accounts without any session activity in the 30 days before ``as_of``."""
     t = Tables(spark, base)
-    return L.dormant_accounts(t.dir_users, t.auth_tokens, t.api_requests, as_of - DORMANT_AFTER)
+    return L.dormant_accounts(t.dir_users, t.auth_tokens, t.api_requests, as_of - DORMANT_AFTER, as_of)
 
 
 def leavers_with_live_tokens(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -57,7 +57,7 @@ def plan_user_sync(
         F.min_by(F.struct(*[c for c in both.columns if c != "_account_id"]), F.col("_prio")).alias("_u")
     ).select("_account_id", "_u.*")
     updated = M.apply_account_updates(users, updates, as_of, disabled_ids=disabled_ids)
-    inserted_rows = new_rows.join(case_variants.select("username"), "username", "left_anti")
+    inserted_rows = M.without_account(new_rows, users)
     secret = credentials.legacy_secret(F.col("username"))
     inserted = M.new_accounts(inserted_rows, users, credentials.hash_column(secret, iterations), as_of)
     return updated.unionByName(inserted)
@@ -134,30 +134,25 @@ def run_sync_all(
     """The scheduled job: optional metadata sync, then the guarded user sync.
 
     Sources are read with checked schemas, so a missing or malformed table fails
-    the run. Departments are committed before positions, and both before users.
-    With ``dry_run`` or a tripped guard nothing is written. Returns one summary row.
+    the run. The catalogs and the accounts become one version of ``target``, whose marker is
+    written last. With ``dry_run`` or a tripped guard no file is written. Returns one summary row.
     """
     t = Tables(spark, base, checked=True)
-    root = target or fresh_dir(spark, "directory")
-    changes = changes_of(t)
-    summary = C.sync_summary(changes).collect()[0]
-    disabled = changes.where(F.col("action") == "disabled").select("id", "username")
-    guard = C.disable_guard(t.dir_users, disabled, max_fraction).collect()[0]
-    aborted = bool(guard["exceeds"])
-    dept_count = pos_count = None
-    if metadata:
-        departments, positions = metadata_plan(t, as_of)
-        if dry_run or aborted:
-            counts = tagged_catalogs(departments, positions).groupBy("catalog").agg(
-                F.count_if(F.col("_change").isNotNull()).alias("n")
-            ).collect()
-            found = {r["catalog"]: r["n"] for r in counts}
-            dept_count, pos_count = found.get("department", 0), found.get("position", 0)
-        else:
-            dept_count = _commit_catalog(spark, departments, f"{root}/departments")
-            pos_count = _commit_catalog(spark, positions, f"{root}/positions")
-    if not dry_run and not aborted:
-        commit_user_sync(spark, changes, t.dir_users, f"{root}/users", as_of)
+    tables = dict(zip(("departments", "positions"), metadata_plan(t, as_of), strict=True)) if metadata else {}
+    changes = tagged_changes(t, Rules()).drop("_stored_unit").persist(StorageLevel.MEMORY_AND_DISK)
+    staged = [table.persist(StorageLevel.MEMORY_AND_DISK) for table in tables.values()]
+    try:
+        summary = C.sync_summary(changes).collect()[0]
+        disabled = changes.where(F.col("action") == "disabled").select("id", "username")
+        aborted = bool(C.disable_guard(t.dir_users, disabled, max_fraction).collect()[0]["exceeds"])
+        dept_count, pos_count = [table.where(F.col("_change").isNotNull()).count() for table in staged] or (None, None)
+        if not dry_run and not aborted:
+            users = plan_user_sync(materialize(changes, "changes"), t.dir_users, as_of).select(*M.USER_COLUMNS)
+            catalogs = {name: table.drop("_change") for name, table in tables.items()}
+            SnapshotStore(spark, target or fresh_dir(spark, "directory")).commit_tables(catalogs | {"users": users})
+    finally:
+        for table in (changes, *staged):
+            table.unpersist()
     row = (
         summary["new"], summary["changed"], summary["disabled"], summary["upserted"], dept_count, pos_count, aborted,
     )
@@ -167,15 +162,6 @@ def run_sync_all(
     )
 
 
-def _commit_catalog(spark: SparkSession, tagged: DataFrame, target: str) -> int:
-    staged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        SnapshotStore(spark, target).commit(staged.drop("_change"))
-        return staged.where(F.col("_change").isNotNull()).count()
-    finally:
-        staged.unpersist()
-
-
 # Jobs of (spark, folder) ----------------------------------------------------------
 
 
@@ -205,11 +191,9 @@ def sync_metadata(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_A
     """Upsert both catalogs (departments first), commit them, and return them tagged."""
     t = Tables(spark, base, checked=True)
     departments, positions = metadata_plan(t, as_of)
-    root = fresh_dir(spark, "catalogs")
-    _commit_catalog(spark, departments, f"{root}/departments")
-    _commit_catalog(spark, positions, f"{root}/positions")
-    dept = SnapshotStore(spark, f"{root}/departments").read().withColumn("_change", F.lit(None).cast("string"))
-    pos = SnapshotStore(spark, f"{root}/positions").read().withColumn("_change", F.lit(None).cast("string"))
+    store = SnapshotStore(spark, fresh_dir(spark, "catalogs"))
+    store.commit_tables({"departments": departments.drop("_change"), "positions": positions.drop("_change")})
+    dept, pos = (store.read(table=name).withColumn("_change", F.lit(None).cast("string")) for name in ("departments", "positions"))
     return tagged_catalogs(dept, pos).drop("_change")
 
 

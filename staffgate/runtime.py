@@ -101,15 +101,3 @@ def materialize(df, label: str):
     df.write.parquet(path)
     return spark.read.parquet(path)
 
-
-def ensure_parallel(df):
-    """Spread ``df`` over all cores when its scan yields fewer partitions than there are cores.
-
-    Large inputs already arrive in many file splits and are returned unchanged; small
-    inputs stored as a single split would otherwise run CPU-heavy per-row work (token
-    verification, hashing) in one task.
-    """
-    cores = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -16,7 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffgate.runtime import list_dirs, path_exists
+from staffgate.runtime import list_dirs, path_exists, write_text
 
 _PREFIX = "v="
 _ATTEMPT = "attempt-"
@@ -64,20 +64,31 @@ class SnapshotStore:
         Committing an explicit version again adds a newer attempt that readers prefer,
         which makes a retried streaming micro-batch idempotent when versions follow batch ids.
         """
-        if version is None:
-            current = self.current_version()
-            version = 1 if current is None else current + 1
+        version = self._next_version() if version is None else version
         df.write.parquet(f"{self._path(version)}/{new_attempt()}")
         return version
 
+    def commit_tables(self, tables: dict[str, DataFrame]) -> int:
+        """Write several tables as the next version; its marker comes last, so readers see all of them or none."""
+        version = self._next_version()
+        attempt = f"{self._path(version)}/{new_attempt()}"
+        for name, df in tables.items():
+            df.write.parquet(f"{attempt}/{name}")
+        write_text(self.spark, f"{attempt}/_SUCCESS", "")
+        return version
+
+    def _next_version(self) -> int:
+        return (self.current_version() or 0) + 1
+
     def latest_at_most(self, version: int) -> int | None:
         """The newest committed version not above ``version``."""
         older = [v for v in self.versions() if v <= version]
         return older[-1] if older else None
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self, version: int | None = None, table: str | None = None) -> DataFrame:
+        """The table of a version (default: the newest), by name if the version holds several."""
         version = self.current_version() if version is None else version
         path = None if version is None else self._committed(version)
         if path is None:
             raise FileNotFoundError(f"no committed snapshot under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(f"{path}/{table}" if table else path)

@@ -58,6 +58,7 @@ def normalize(rows) -> list[tuple]:
 
 def assert_matches(df, sql: str, base: str, ignore: tuple[str, ...] = ()) -> int:
     cols, expected = duck_rows(sql, base)
+    assert df.columns == cols, f"columns {df.columns}, expected {cols}"
     if ignore:
         keep = [i for i, c in enumerate(cols) if c not in ignore]
         expected = [tuple(r[i] for i in keep) for r in expected]

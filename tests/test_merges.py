@@ -15,7 +15,6 @@ from tests.oracle import assert_matches, sql_text
 
 JOBS = {
     "upsert_departments": sync.upsert_departments,
-    "upsert_positions": sync.upsert_positions,
     "disable_users": sync.disable_users,
     "upsert_users": sync.upsert_users,
 }
@@ -68,11 +67,12 @@ def test_sync_all_guard_aborts_before_writing(spark, tmp_path):
     root = str(tmp_path / "dir")
     row = sync.run_sync_all(spark, base, target=root, max_fraction=0.0).collect()[0]
     assert row["aborted"] is True
-    assert SnapshotStore(spark, f"{root}/users").current_version() is None
+    assert not (tmp_path / "dir").exists()
     row = sync.run_sync_all(spark, base, target=root, metadata=True).collect()[0]
     assert row["aborted"] is False and row["departments"] > 0
-    assert SnapshotStore(spark, f"{root}/users").current_version() == 1
-    assert SnapshotStore(spark, f"{root}/positions").current_version() == 1
+    store = SnapshotStore(spark, root)
+    assert store.current_version() == 1
+    assert store.read(table="users").count() and store.read(table="positions").count()
 
 
 def test_missing_source_fails(spark, tmp_path):
