@@ -46,49 +46,56 @@ def load_pieces(path: str | None = None) -> list[str]:
 
 
 class Segmenter:
-    """Finds the vocabulary pieces that end at every letter of many words at once."""
+    """Finds the vocabulary pieces that start at every letter of many words at once."""
 
     def __init__(self, pieces: Sequence[str]):
         self.ids = {piece: i for i, piece in enumerate(pieces, 1)}
+        self.beginnings = {piece[:n]: -1 for piece in pieces for n in range(1, len(piece))} | self.ids
         self.size = len(pieces) + 1
 
     def places(self, words: Sequence[str]) -> np.ndarray:
-        """Piece ids by word, end and length; -1 where there is none. Unknown letters share piece 0."""
+        """Piece ids by word, start and length; -1 where there is none. Unknown letters share piece 0."""
         longest = max(map(len, words))
-        found = np.full((len(words), longest, LONGEST_PIECE), -1, np.int32)
-        get = self.ids.get
-        for row, word in zip(found, words, strict=True):
-            row[: len(word)] = [
-                [get(word[end - n : end], -1) if n <= end else -1 for n in range(1, LONGEST_PIECE + 1)] for end in range(1, len(word) + 1)
-            ]
-            if (alone := row[: len(word), 0]).min() < 0:
-                alone[alone < 0] = 0
-        return found
+        cells, found, get = [], [], self.beginnings.get
+        for row, word in enumerate(words):
+            for start in range(len(word)):
+                cell = (row * longest + start) * LONGEST_PIECE
+                cells.append(cell)
+                found.append(max(get(word[start], 0), 0))
+                for end in range(start + 2, min(start + LONGEST_PIECE, len(word)) + 1):
+                    piece = get(word[start:end])
+                    if piece is None:
+                        break
+                    cells.append(cell + end - start - 1)
+                    found.append(piece)
+        ids = np.full(len(words) * longest * LONGEST_PIECE, -1, np.int32)
+        ids[cells] = found
+        return ids.reshape(len(words), longest, LONGEST_PIECE)
 
     def forward(self, places: np.ndarray, chances: np.ndarray) -> np.ndarray:
         """Sum over segmentations of each word's first letters: word by end by language."""
-        padded = np.vstack([chances, np.zeros(chances.shape[1])])
-        sums = np.zeros((len(places), places.shape[1] + 1, chances.shape[1]))
+        longest, padded = places.shape[1], np.vstack([chances, np.zeros(chances.shape[1])])
+        sums = np.zeros((len(places), longest + 1, chances.shape[1]))
         sums[:, 0] = 1
-        for end in range(1, places.shape[1] + 1):
-            for n in range(1, min(end, LONGEST_PIECE) + 1):
-                sums[:, end] += sums[:, end - n] * padded[places[:, end - 1, n - 1]]
+        for start in range(longest):
+            for n in range(1, min(longest - start, LONGEST_PIECE) + 1):
+                sums[:, start + n] += sums[:, start] * padded[places[:, start, n - 1]]
         return sums
 
     def expected(self, words: Sequence[str], weights: np.ndarray, chances: np.ndarray) -> np.ndarray:
         """Expected number of uses of every piece in one language's weighted words."""
         places, lengths = self.places(words), np.array([*map(len, words)])
         ahead = self.forward(places, chances[:, None])[:, :, 0]
-        padded, rows = np.append(chances, 0), np.arange(len(words))
+        longest, padded, rows = places.shape[1], np.append(chances, 0), np.arange(len(words))
         behind = np.zeros_like(ahead)
         behind[rows, lengths] = weights / ahead[rows, lengths]
         uses = np.zeros(len(padded))
-        for end in range(places.shape[1], 0, -1):
-            for n in range(1, min(end, LONGEST_PIECE) + 1):
-                pieces = places[:, end - 1, n - 1]
-                through = padded[pieces] * behind[:, end]
-                np.add.at(uses, pieces, ahead[:, end - n] * through)
-                behind[:, end - n] += through
+        for start in range(longest - 1, -1, -1):
+            for n in range(1, min(longest - start, LONGEST_PIECE) + 1):
+                pieces = places[:, start, n - 1]
+                through = padded[pieces] * behind[:, start + n]
+                np.add.at(uses, pieces, ahead[:, start] * through)
+                behind[:, start] += through
         return uses[:-1]
 
 
