@@ -112,23 +112,10 @@ def position_lookup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unit_lookup(spark: SparkSession, base: str) -> DataFrame:
-    """Directory units with their ERP codes.
+    """Active directory units with their ERP codes, in upper case and without trailing spaces.
 
-    The directory keeps no unit table of its own, so units are derived from the
-    source: every branch with an abbreviation, and every company other than the
-    excluded one, named by the label the sync writes into ``users.unit``. Ids
-    are stable: the branch code, or one million plus the company code.
+    A code can belong to several units, as units entered twice keep their rows.
     """
-    t = Tables(spark, base)
-    rules = Rules()
-    branches = t.hr_branch.where(F.col("branch_abbr").isNotNull()).select(
-        F.col("branch_id").alias("id"), F.col("branch_id").cast("string").alias("erp_id"),
-        F.col("branch_name").alias("name"), F.col("branch_abbr").alias("branch"),
-    )
-    companies = t.hr_company.where(F.col("company_id") != rules.excluded_company).select(
-        (F.lit(rules.org_ref_branch_factor) + F.col("company_id")).alias("id"),
-        F.concat(F.lit("C"), F.col("company_id").cast("string")).alias("erp_id"),
-        F.col("company_name").alias("name"), F.col("company_abbr").alias("branch"),
-    )
-    return branches.unionByName(companies)
+    code = F.upper(F.rtrim("erp_id")).alias("erp_id")
+    return Tables(spark, base).dir_units.where("active").select("id", code, "name", "branch")
 

@@ -128,14 +128,15 @@ def stale_directory_accounts(spark: SparkSession, base: str) -> DataFrame:
 def map_dimension_ids(spark: SparkSession, base: str) -> DataFrame:
     """Directory unit and position ids of each deduplicated roster row's unit and job labels.
 
-    Labels are matched exactly; an unknown label gives a NULL id. A label carried by
-    several units maps to the lowest id, so every roster row appears once.
+    Unit labels are matched ignoring case and trailing spaces, job labels exactly; an unknown
+    label gives a NULL id. A label carried by several units maps to the lowest id, so every
+    roster row appears once.
     """
     t = Tables(spark, base)
-    units = unit_lookup(spark, base).groupBy(F.col("branch").alias("unit")).agg(F.min("id").alias("unit_id"))
+    units = unit_lookup(spark, base).groupBy(F.col("erp_id").alias("_unit")).agg(F.min("id").alias("unit_id"))
     positions = t.dir_positions.groupBy(F.col("erp_id").alias("job")).agg(F.min("id").alias("position_id"))
     return (
-        compare(t).roster.join(units, "unit", "left")
+        compare(t).roster.join(units, F.upper(F.rtrim("unit")) == F.col("_unit"), "left")
         .join(positions, "job", "left")
         .select("username", "unit", "unit_id", "job", "position_id")
     )

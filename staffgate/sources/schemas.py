@@ -39,6 +39,7 @@ DIR_USERS = _schema(
     ("created_at", T), ("updated_at", T),
 )
 DIR_DEPARTMENTS = _schema(("id", L), ("erp_id", S), ("name", S), ("created_at", T), ("updated_at", T))
+DIR_UNITS = StructType.fromDDL("id bigint, erp_id string, name string, branch string, active boolean")
 DIR_POSITIONS = _schema(
     ("id", L), ("erp_id", S), ("name", S), ("department_id", L), ("branch", S), ("created_at", T),
     ("updated_at", T),
@@ -67,6 +68,7 @@ DIRECTORY_TABLES: dict[str, StructType] = {
     "dir_users": DIR_USERS,
     "dir_departments": DIR_DEPARTMENTS,
     "dir_positions": DIR_POSITIONS,
+    "dir_units": DIR_UNITS,
 }
 
 SESSION_TABLES: dict[str, StructType] = {

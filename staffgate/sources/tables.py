@@ -101,6 +101,10 @@ class Tables:
     def dir_positions(self) -> DataFrame:
         return self._read("dir_positions")
 
+    @cached_property
+    def dir_units(self) -> DataFrame:
+        return self._read("dir_units")
+
     @cached_property
     def auth_tokens(self) -> DataFrame:
         return self._read("auth_tokens")
