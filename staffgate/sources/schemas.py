@@ -39,7 +39,7 @@ DIR_USERS = _schema(
     ("created_at", T), ("updated_at", T),
 )
 DIR_DEPARTMENTS = _schema(("id", L), ("erp_id", S), ("name", S), ("created_at", T), ("updated_at", T))
-DIR_UNITS = StructType.fromDDL("id bigint, erp_id string, name string, branch string, active boolean")
+DIR_UNITS = _schema(("id", L), ("erp_id", S), ("name", S), ("branch", S), ("active", B))
 DIR_POSITIONS = _schema(
     ("id", L), ("erp_id", S), ("name", S), ("department_id", L), ("branch", S), ("created_at", T),
     ("updated_at", T),
