@@ -14,7 +14,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterable
 from itertools import accumulate, chain
 
 import numpy as np
@@ -43,6 +44,11 @@ def _byte_letters() -> dict[str, int]:
     return {chr(byte): byte for byte in shown} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
 
 
+def _packed(ids: Iterable[int]) -> bytes:
+    """Ids as 32-bit integers: remembered words take a fraction of the memory of lists."""
+    return array("i", ids).tobytes()
+
+
 class Codec:
     """Encodes and decodes with the vocabulary, merges and special tokens of a tokenizer file's text."""
 
@@ -63,21 +69,22 @@ class Codec:
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.known = _Remembered(self._encode_word)
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         if self.specials and any(token in text for token in self.special):
-            parts = self.specials.split(text)
-            return list(chain.from_iterable([self.special[x]] if x in self.special else self._ordinary(x) for x in parts))
-        return list(self._ordinary(text))
+            packed = b"".join(_packed([self.special[x]]) if x in self.special else self._ordinary(x) for x in self.specials.split(text))
+        else:
+            packed = self._ordinary(text)
+        return np.frombuffer(packed, np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join([self.token_bytes.get(i, b"") for i in ids]).decode("utf-8", "replace")
 
-    def _ordinary(self, text: str) -> Iterator[int]:
-        return chain.from_iterable(map(self.known.__getitem__, self.words.findall(text)))
+    def _ordinary(self, text: str) -> bytes:
+        return b"".join(map(self.known.__getitem__, self.words.findall(text)))
 
-    def _encode_word(self, word: str) -> list[int]:
+    def _encode_word(self, word: str) -> bytes:
         fragments = chain.from_iterable(map(self._fragments, self.pieces.findall(word)))
-        return list(chain.from_iterable(map(self.merge, fragments)))
+        return _packed(chain.from_iterable(map(self.merge, fragments)))
 
     def _fragments(self, piece: str) -> list[str]:
         """``piece`` cut between characters wherever no token joins the bytes on both sides."""
@@ -126,7 +133,7 @@ def encode(text: Column, codec: SharedCodec) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        encoded = [np.array(codec.get().encode(one.as_py()), np.int32) for one in texts]
+        encoded = [codec.get().encode(one.as_py()) for one in texts]
         offsets = np.array([*accumulate(map(len, encoded), initial=0)], np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *encoded]))
 
