@@ -103,7 +103,6 @@ def _in_block(block: Column, min_dice: float) -> Column:
 
 def scan(docs: DataFrame, text: str = "text", min_dice: float = MIN_DICE) -> DataFrame:
     """One row per licence statement: the columns of ``docs`` but the text, with ``license``, ``dice`` and ``passage``."""
-    body = whole(text)
     others = [c for c in docs.columns if c not in (text, "passage", "license", "dice")]
     blocks = docs.select(*others, F.explode(F.split(whole(text), r"\n[\x20\t\r]*\n")).alias("_block"))
     found = blocks.select(*others, F.explode(_in_block(F.col("_block"), min_dice)).alias("_found"))
