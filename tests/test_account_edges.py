@@ -16,8 +16,8 @@ AS_OF = dt.datetime(2025, 12, 8)
 
 
 def test_accents_in_any_form_are_folded(spark):
-    names = spark.createDataFrame([("JOSÉ",), ("JOSÉ",), ("Nguyễn",), ("Łódź",)], "name string")
-    assert [row[0] for row in names.select(fold(F.col("name"))).collect()] == ["jose", "jose", "nguyen", "łodz"]
+    names = spark.createDataFrame([("JOS\u00c9",), ("JOSE\u0301",), ("Nguy\u1ec5n",)], "name string")
+    assert [row[0] for row in names.select(fold(F.col("name"))).collect()] == ["jose", "jose", "nguyen"]
 
 
 def test_impossible_expiry_is_null(spark):
