@@ -128,14 +128,22 @@ class SharedCodec:
         return self._built[id(definition)]
 
 
+def _encoded(texts: pa.Array, codec: Codec) -> pa.ListArray:
+    ids = [codec.encode(one.as_py()) for one in texts]
+    offsets = np.array([*accumulate(map(len, ids), initial=0)], np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *ids]))
+
+
+def _decoded(lists: pa.Array, codec: Codec) -> pa.Array:
+    return pa.array((codec.decode(one.values.to_numpy(zero_copy_only=False).tolist()) for one in lists), pa.string(), size=len(lists))
+
+
 def encode(text: Column, codec: SharedCodec) -> Column:
     """Token ids of a text column, as an array of integers."""
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        encoded = [codec.get().encode(one.as_py()) for one in texts]
-        offsets = np.array([*accumulate(map(len, encoded), initial=0)], np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *encoded]))
+        return _encoded(texts, codec.get())
 
     return ids(F.coalesce(text, F.lit("")))
 
@@ -145,6 +153,20 @@ def decode(ids: Column, codec: SharedCodec) -> Column:
 
     @F.arrow_udf("string")
     def text(lists: pa.Array) -> pa.Array:
-        return pa.array([codec.get().decode(one.values.to_numpy(zero_copy_only=False).tolist()) for one in lists], pa.string())
+        return _decoded(lists, codec.get())
 
     return text(F.coalesce(ids, F.array().cast("array<int>")))
+
+
+def round_trip(text: Column, codec: SharedCodec) -> Column:
+    """A struct of a text's token ids, ``ids``, and the text decoded from these, ``decoded``.
+
+    Does what ``decode`` of ``encode`` does, but in one Python process a task, not two.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, codec.get())
+        return pa.StructArray.from_arrays([ids, _decoded(ids, codec.get())], names=["ids", "decoded"])
+
+    return both(F.coalesce(text, F.lit("")))

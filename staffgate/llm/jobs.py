@@ -41,13 +41,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text decoded from them."""
-    codec = bpe.SharedCodec(spark)
-    encoded = _table(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text"), codec).alias("ids"))
-    decoded = encoded.withColumn("decoded", bpe.decode(F.col("ids"), codec))
-    return decoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    docs = _table(spark, folder, "documents")
+    coded = docs.select("doc_id", bpe.round_trip(F.col("text"), bpe.SharedCodec(spark)).alias("coded"))
+    return coded.select(
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
