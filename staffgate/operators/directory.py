@@ -460,3 +460,21 @@ def search_term(name: Column, preferred: Column | None = None, email: Column | N
         local = F.substring_index(email, "@", 1)
         term = F.coalesce(term, F.when(F.length(local) > 0, local))
     return term
+
+
+def lookup_accounts(keys: DataFrame, users: DataFrame, with_hash: bool = False) -> DataFrame:
+    """The active account behind each key of ``keys`` (``by``: id or ms_oid, and ``key``), the lowest id if several.
+
+    Password hashes are read only if ``with_hash`` is set.
+    """
+    columns = ["id", "username", *(["hashed_password"] if with_hash else [])]
+    held = F.array(
+        F.struct(F.lit("id").alias("by"), F.col("id").cast("string").alias("key")),
+        F.struct(F.lit("ms_oid").alias("by"), F.col("ms_oid").alias("key")),
+    )
+    accounts = active(users).select(F.inline(held), F.struct(*columns).alias("_account")).where(F.col("key").isNotNull())
+    first = accounts.groupBy("by", "key").agg(F.min_by("_account", "_account.id").alias("_account"))
+    return keys.join(first, ["by", "key"], "left").select(
+        "by", "key", F.col("_account").isNotNull().alias("found"), F.col("_account.id").alias("user_id"),
+        *[f"_account.{c}" for c in columns[1:]],
+    )

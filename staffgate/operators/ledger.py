@@ -270,3 +270,15 @@ def dormant_accounts(
     joined = accounts.join(last, "user_id", "left")
     quiet = F.col("last_activity").isNull() | (F.col("last_activity") < ntz(since))
     return joined.where(quiet).select(F.col("user_id").alias("id"), "username", "last_activity")
+
+
+def record_errors(tokens: DataFrame) -> DataFrame:
+    """``tokens`` with ``errors``, the sorted codes of the record rules a row breaks.
+
+    An empty parent token is valid (a login's refresh token), as are a NULL ``consumed_at`` and a NULL
+    ``revoked``, which stands for false.
+    """
+    required = ("user_id", "token", "type", "parent_token", "expires_at", "created_at", "updated_at")
+    missing = [F.when(F.col(c).isNull(), F.lit(f"missing:{c}")) for c in required]
+    bad_type = F.when(~F.col("type").isin("access", "refresh"), F.lit("bad_value:type"))
+    return tokens.withColumn("errors", F.array_sort(F.array_compact(F.array(bad_type, *missing))))

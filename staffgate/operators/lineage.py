@@ -72,12 +72,12 @@ def session_roots(tokens: DataFrame) -> DataFrame:
 
 
 def session_summary(tokens: DataFrame, roots: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """One row per session root: owner, span, row counts and how the session ended."""
+    """One row per session root: owner, span, row counts and how the session ended.
+
+    The newest refresh row tells how a session ended, or its newest row if it has no refresh row.
+    """
     rows = tokens.join(roots.where(F.col("root_id").isNotNull()), "id")
-    newest = F.max_by(
-        F.when(F.col("type") == "refresh", F.struct("revoked", "expires_at")),
-        F.when(F.col("type") == "refresh", F.struct("created_at", "id")),
-    )
+    newest = F.max_by(F.struct("revoked", "expires_at"), F.struct(F.col("type") == "refresh", "created_at", "id"))
     per_root = rows.groupBy("root_id").agg(
         F.max("created_at").alias("last_at"),
         F.count_if(F.col("type") == "refresh").alias("refresh_rows"),
@@ -95,6 +95,14 @@ def session_summary(tokens: DataFrame, roots: DataFrame, as_of: dt.datetime) ->
     )
 
 
+def ended_sessions(tokens: DataFrame, roots: DataFrame, before: dt.datetime) -> DataFrame:
+    """``id, root_id, ended_at`` of every row of the sessions whose tokens all expired before ``before``."""
+    rows = tokens.select("id", "expires_at").join(roots.where(F.col("root_id").isNotNull()).select("id", "root_id"), "id")
+    expired = F.every(F.coalesce(F.col("expires_at") < ntz(before), F.lit(False)))
+    sessions = rows.groupBy("root_id").agg(F.max("expires_at").alias("ended_at"), expired.alias("_expired"))
+    return rows.join(sessions.where("_expired"), "root_id").select("id", "root_id", "ended_at")
+
+
 def duration_quantiles(sessions: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per end state: session count and approximate 50th, 90th and 99th percentile durations.
 

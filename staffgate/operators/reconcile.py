@@ -252,3 +252,50 @@ def drift_from_changes(changes: DataFrame) -> DataFrame:
         F.count_if(F.col("action") == "changed").alias("changed"),
         F.count_if(F.col("action") == "disabled").alias("disabled"),
     )
+
+
+def second_accounts(new: DataFrame, users: DataFrame) -> DataFrame:
+    """New accounts for people who have one whose username or tax id, once cleaned, is the new username.
+
+    ``new`` holds the rows the sync will insert. Returns ``username, person_id``, the sorted
+    ``existing_ids`` and whether any of these accounts is active.
+    """
+    keys = F.array_distinct(F.array(clean_tax_id("username"), clean_tax_id("cpf_cnpj")))
+    held = users.select(F.explode(keys).alias("username"), "id", "is_active")
+    matches = new.select("username", "person_id").join(held, "username")
+    return matches.groupBy("username", "person_id").agg(
+        F.sort_array(F.collect_set("id")).alias("existing_ids"),
+        F.max(F.coalesce("is_active", F.lit(False))).alias("any_active"),
+    )
+
+
+def locked_out_staff(users: DataFrame, roster: DataFrame, leaver_names: DataFrame) -> DataFrame:
+    """Inactive accounts of people on the roster, and whether a leaver has the same username."""
+    inactive = users.where(~F.coalesce("is_active", F.lit(False))).select("id", "username", "updated_at")
+    leavers = leaver_names.select("username", F.lit(True).alias("also_leaver"))
+    found = inactive.join(roster.select("username", "person_id", "unit"), "username").join(leavers, "username", "left")
+    return found.select(
+        "id", "username", "updated_at", "person_id", "unit", F.coalesce("also_leaver", F.lit(False)).alias("also_leaver")
+    )
+
+
+AUDITED = [
+    "full_name", "first_name", "last_name", "is_active", "unit", "job", "branche", "cpf_cnpj", "registration_number",
+]
+
+
+def value_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row per account and field that differs between two states of the directory; NULL equals ''."""
+    text = lambda c: F.nullif(F.col(c).cast("string"), F.lit(""))
+    state = lambda users, side: users.select("id", F.struct("username", *[text(c).alias(c) for c in AUDITED]).alias(side))
+    pairs = state(after, "_new").join(state(before, "_old"), "id", "left")
+    values = F.array(*[
+        F.struct(F.lit(c).alias("field"), F.col(f"_old.{c}").alias("old_value"), F.col(f"_new.{c}").alias("new_value")) for c in AUDITED
+    ])
+    fields = pairs.select(
+        F.coalesce("_old.username", "_new.username").alias("username"),
+        F.when(F.col("_old").isNull(), F.lit("INSERT")).otherwise(F.lit("UPDATE")).alias("operation"),
+        F.inline(values),
+    )
+    differs = ~F.col("old_value").eqNullSafe(F.col("new_value"))
+    return fields.where(differs).select("username", "field", "operation", "old_value", "new_value")

@@ -147,6 +147,15 @@ def search_users(spark: SparkSession, base: str) -> DataFrame:
     return hits.join(t.dir_users.select("id", "username"), "id").select("term", "id", "username")
 
 
+def lookup_accounts(spark: SparkSession, base: str, with_hash: bool = False) -> DataFrame:
+    """The active account behind every account id and single sign-on object id in the request log."""
+    t = Tables(spark, base)
+    ids = t.api_requests.where(F.col("user_id").isNotNull()).select(F.lit("id").alias("by"), F.col("user_id").cast("string").alias("key"))
+    identities = I.claims_to_identities(Q.of_kind(t.api_requests, "sso", columns=Q.WITH_BODY)).where(F.col("reason").isNull())
+    oids = identities.select(F.lit("ms_oid").alias("by"), F.col("oid").alias("key"))
+    return D.lookup_accounts(ids.unionByName(oids).distinct(), t.dir_users, with_hash)
+
+
 def _identities(t: Tables) -> DataFrame:
     """Parsed claim documents, written once to the work folder for the matching steps."""
     return materialize(I.claims_to_identities(Q.of_kind(t.api_requests, "sso", columns=Q.WITH_BODY)), "identities")

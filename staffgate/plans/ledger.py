@@ -17,7 +17,7 @@ from staffgate.operators import requests as Q
 from staffgate.operators.directory import active_by_id, first_active_by
 from staffgate.plans.hr import leavers_of
 from staffgate.rules import DEFAULT_AS_OF
-from staffgate.runtime import fresh_dir
+from staffgate.runtime import fresh_dir, materialize
 from staffgate.sources.snapshots import SnapshotStore
 from staffgate.sources.tables import Tables
 
@@ -233,7 +233,6 @@ def apply_logouts(spark: SparkSession, base: str, target: str | None = None) ->
     return judged.select("seq", "user_id", "outcome")
 
 
-
 def token_session_lineage(spark: SparkSession, base: str) -> DataFrame:
     """Root and depth of every ledger row along its parent links."""
     return G.session_roots(Tables(spark, base).auth_tokens)
@@ -249,6 +248,35 @@ def session_summary(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT
     return _sessions(spark, base, as_of)
 
 
+def archive_ended_sessions(
+    spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF, retention_days: int = 0, target: str | None = None
+) -> DataFrame:
+    """Split the ledger into ended sessions and the rest, so that it does not grow for ever.
+
+    A session has ended when all its tokens expired more than ``retention_days`` before ``as_of``; it moves
+    as a whole. Tables ``archived`` and ``remaining`` become one version of ``target``. Returns the archived ids.
+    """
+    tokens = Tables(spark, base).auth_tokens
+    ended = G.ended_sessions(tokens, G.session_roots(tokens), as_of - dt.timedelta(days=retention_days))
+    ended = materialize(ended, "ended-sessions")
+    SnapshotStore(spark, target or fresh_dir(spark, "ledger")).commit_tables({
+        "archived": tokens.join(ended.select("id"), "id", "left_semi"),
+        "remaining": tokens.join(ended.select("id"), "id", "left_anti"),
+    })
+    return ended
+
+
+def validate_token_records(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Check every ledger row against the record rules; write good and bad rows to tables of their own."""
+    checked = L.record_errors(Tables(spark, base).auth_tokens)
+    valid = F.size("errors") == 0
+    SnapshotStore(spark, target or fresh_dir(spark, "ledger")).commit_tables({
+        "quarantine": checked.where(~valid),
+        "valid": checked.where(valid).drop("errors").withColumn("revoked", F.coalesce("revoked", F.lit(False))),
+    })
+    return checked.select("id", "errors", valid.alias("valid"))
+
+
 def approx_session_duration_quantiles(
     spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:

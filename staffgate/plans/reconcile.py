@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffgate.operators import reconcile as C
+from staffgate.operators.merge import without_account
 from staffgate.plans.hr import leavers_of, roster_of, unit_lookup
 from staffgate.rules import Rules
 from staffgate.sources.tables import Tables
@@ -125,6 +126,18 @@ def stale_directory_accounts(spark: SparkSession, base: str) -> DataFrame:
     return C.stale_accounts(t.dir_users, cmp.roster, cmp.leaver_names, t.hr_person)
 
 
+def second_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts tonight's sync would create for people who already have one under another spelling."""
+    cmp = compare(Tables(spark, base))
+    return C.second_accounts(without_account(cmp.new, cmp.users), cmp.users)
+
+
+def locked_out_staff(spark: SparkSession, base: str) -> DataFrame:
+    """Current staff whose accounts are inactive, which no sync reactivates."""
+    cmp = compare(Tables(spark, base))
+    return C.locked_out_staff(cmp.users, cmp.roster, cmp.leaver_names)
+
+
 def map_dimension_ids(spark: SparkSession, base: str) -> DataFrame:
     """Directory unit and position ids of each deduplicated roster row's unit and job labels.
 

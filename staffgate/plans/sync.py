@@ -175,6 +175,15 @@ def sync_users(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_O
     return store.read()
 
 
+def sync_audit_trail(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """What the user sync would change in each account, value by value; the directory stays as it is.
+
+    No password is hashed, since the hashes are not among the compared fields.
+    """
+    t = Tables(spark, base, checked=True)
+    return C.value_changes(t.dir_users, plan_user_sync(changes_of(t), t.dir_users, as_of))
+
+
 def commit_directory_changes(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Apply tonight's change set as one snapshot commit; report inserted, updated and disabled."""
     t = Tables(spark, base, checked=True)
