@@ -108,6 +108,8 @@ def test_tokens_equal_the_tokenizer_and_decode_back(spark, docs):
     for row in encoded.withColumn("decoded", bpe.decode(F.col("ids"), codec)).collect():
         assert row.ids == reference.encode(row.text or "", add_special_tokens=False).ids
         assert row.decoded == (row.text or "")
+    both = encoded.select("ids", bpe.round_trip(F.col("text"), codec).alias("coded"), F.coalesce("text", F.lit("")).alias("text"))
+    assert both.where("coded.ids <> ids or coded.decoded <> text or coded is null").count() == 0
 
 
 def test_forward_sums_equal_all_segmentations():
