@@ -7,6 +7,9 @@ In each it adds up distances one block of columns at a time and abandons candida
 distance, by a hypothesis test, is too large for the best found so far. Those that remain are
 ranked by their exact inner product in double precision, ties by the smaller id.
 
+A task searches one shard of the vectors for one block of queries, all of these at once. Both have
+a bounded size, so no crowded list and no common vector ends up whole in one task.
+
 Vectors that are NULL, zero, of another length than most, or hold a NULL or non-finite component
 take no part. Equal query vectors are searched once. An empty table gives an empty result.
 """
@@ -25,9 +28,11 @@ from staffgate.runtime import materialize
 
 SAMPLE_ROWS = 20_000
 BLOCK = 16
-STRETCH = 512
 CONFIDENCE = 2.1
-SHARD_ROWS = 20_000
+# About the most vectors and queries in a task, rows all queries look at first, and pairs compared at a time.
+SHARD_ROWS, QUERY_ROWS = 60_000, 1000
+FIRST_LOOK = 1000
+PAIRS = 1 << 17
 PROBED_SHARE = 0.85
 SEED = 5
 
@@ -58,43 +63,67 @@ class Space:
         return np.argsort(distances, axis=1, kind="stable")[:, :count]
 
 
-def scan(query: np.ndarray, turned: np.ndarray, wanted: int) -> np.ndarray:
-    """Rows of ``turned`` that may be among the ``wanted`` nearest, the others abandoned early."""
-    width, limit = turned.shape[1], np.inf
-    found, distances = np.zeros(0, int), np.zeros(0)
-    for start in range(0, len(turned), STRETCH):
-        alive = np.arange(start, min(start + STRETCH, len(turned)))
-        partial = np.zeros(len(alive))
-        for at in range(0, width, BLOCK):
-            seen = min(at + BLOCK, width)
-            partial += ((turned[alive, at:seen] - query[at:seen]) ** 2).sum(1)
-            slack = 1 if seen == width else (1 + CONFIDENCE / math.sqrt(seen)) ** 2
-            keep = partial * (width / seen) <= limit * slack * (1 + 1e-9)
-            alive, partial = alive[keep], partial[keep]
-        found, distances = np.append(found, alive), np.append(distances, partial)
-        if len(found) > wanted:
-            limit = np.partition(distances, wanted - 1)[wanted - 1]
-            near = distances <= limit * (1 + 1e-9)
-            found, distances = found[near], distances[near]
-    return found
-
-
-def _search(space, wanted: int):
-    def search(key, queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(queries) and len(rows):
-            rows = rows.sort_values("vec_id")
-            ids, vectors = rows["vec_id"].to_numpy(), np.stack(rows["vector"]).astype(float)
-            turned = space.value.place(vectors)
-            asked = np.stack(queries["vector"]).astype(float)
-            for query_id, query, at in zip(queries["query_id"], asked, space.value.place(asked, query=True), strict=True):
-                alive = scan(at, turned, wanted)
-                scores = (vectors[alive] * query).sum(1)
-                best = np.lexsort((ids[alive], -scores))[:wanted]
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[alive][best], "score": scores[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    return search
+def near_pairs(asked: np.ndarray, turned: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of ``asked`` and ``turned`` that may be within the query's limit, the others abandoned early."""
+    width = turned.shape[1]
+
+    def bound(seen: int) -> np.ndarray:
+        slack = 1 if seen == width else (1 + CONFIDENCE / math.sqrt(seen)) ** 2
+        return limits * slack * seen / width
+
+    seen = min(BLOCK, width)
+    one, other = asked[:, :seen], turned[:, :seen]
+    partial = (one**2).sum(1)[:, None] + (other**2).sum(1) - 2 * one @ other.T
+    queries, rows = np.nonzero(partial <= bound(seen)[:, None])
+    partial = partial[queries, rows]
+    while seen < width:
+        at, seen = seen, min(seen + BLOCK, width)
+        partial += ((turned[rows, at:seen] - asked[queries, at:seen]) ** 2).sum(1)
+        keep = partial <= bound(seen)[queries]
+        queries, rows, partial = queries[keep], rows[keep], partial[keep]
+    return queries, rows
+
+
+def search(space: Space, asked: np.ndarray, ids: np.ndarray, vectors: np.ndarray, wanted: int, probed_share: float) -> tuple:
+    """Each query's ``wanted`` best vectors: positions in ``asked`` and ``vectors``, and inner products.
+
+    Some rows from all over are compared with every query first, which gives limits to start from.
+    """
+    turned, aims = space.place(vectors), space.place(asked, query=True)
+    home = space.nearest(turned, 1)[:, 0]
+    home[:: max(1, len(home) // FIRST_LOOK)] = -1
+    visits = np.zeros((len(asked), len(space.centres)), bool)
+    np.put_along_axis(visits, space.nearest(aims, math.ceil(len(space.centres) * probed_share)), True, 1)
+    farthest, limits = (asked**2).sum(1) + space.longest**2, np.full(len(asked), np.inf)
+    best = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    for filed in np.unique(home):
+        members, guests = np.flatnonzero(home == filed), np.flatnonzero(visits[:, filed] | (filed < 0))
+        step = max(1, PAIRS // max(1, len(guests)))
+        for at in range(0, len(members) if len(guests) else 0, step):
+            some = members[at : at + step]
+            queries, rows = near_pairs(aims[guests], turned[some], limits[guests])
+            queries, rows = guests[queries], some[rows]
+            found = queries, rows, (vectors[rows] * asked[queries]).sum(1)
+            queries, rows, scores = map(np.concatenate, zip(best, found, strict=True))
+            order = np.lexsort((ids[rows], -scores, queries))
+            queries, rows, scores = queries[order], rows[order], scores[order]
+            place = np.arange(len(order)) - np.searchsorted(queries, queries)
+            last, kept = place == wanted - 1, place < wanted
+            limits[queries[last]] = (farthest[queries[last]] - 2 * scores[last]) + 1e-9 * farthest[queries[last]]
+            best = queries[kept], rows[kept], scores[kept]
+    return best
+
+
+def _search(space, wanted: int, probed_share: float):
+    def of_shard(key, queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        if queries.empty or rows.empty:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        ids, names = rows["vec_id"].to_numpy(), queries["query_id"].to_numpy()
+        asked, vectors = (np.stack(side["vector"]).astype(float) for side in (queries, rows))
+        places, found, scores = search(space.value, asked, ids, vectors, wanted, probed_share)
+        return pd.DataFrame({"query_id": names[places], "vec_id": ids[found], "score": scores})
+
+    return of_shard
 
 
 def usable(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
@@ -105,10 +134,7 @@ def usable(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embeddi
 
 
 def nearest_neighbours(vectors: DataFrame, is_query, count: int = 20, probed_share: float = PROBED_SHARE) -> DataFrame:
-    """The ``count`` nearest other vectors of every vector that meets the condition ``is_query``.
-
-    Lists are searched in shards of about ``SHARD_ROWS`` rows, so a crowded list is spread over tasks.
-    """
+    """The ``count`` nearest other vectors of every vector that meets the condition ``is_query``."""
     spark = vectors.sparkSession
     rows = materialize(usable(vectors), "vectors")
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
@@ -119,23 +145,16 @@ def nearest_neighbours(vectors: DataFrame, is_query, count: int = 20, probed_sha
     drawn = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("vector").toPandas()
     lists = max(1, math.isqrt(total) // 8)
     space = spark.sparkContext.broadcast(Space(np.stack(drawn["vector"]), longest, lists))
-    probes = max(1, math.ceil(lists * probed_share))
-    shards = 1 + total // SHARD_ROWS
-
-    @F.pandas_udf("int")
-    def home(some: pd.Series) -> pd.Series:
-        return pd.Series(space.value.nearest(space.value.place(np.stack(some).astype(float)), 1)[:, 0])
-
-    @F.pandas_udf("array<int>")
-    def visits(some: pd.Series) -> pd.Series:
-        return pd.Series([*space.value.nearest(space.value.place(np.stack(some).astype(float), query=True), probes)])
 
-    filed = rows.select("vec_id", "vector", home("vector").alias("list"), F.pmod(F.xxhash64("vec_id"), F.lit(shards).cast("long")).alias("shard"))
     asked = rows.where(is_query)
     distinct = materialize(asked.groupBy("vector").agg(F.min("vec_id").alias("query_id")), "queries")
-    sent = distinct.withColumn("list", F.explode(visits("vector"))).withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
-    keys = ["list", "shard"]
-    found = sent.groupBy(*keys).cogroup(filed.groupBy(*keys)).applyInPandas(_search(space, count + 1), "query_id long, vec_id long, score double")
+    shards, blocks = 1 + total // SHARD_ROWS, 1 + distinct.count() // QUERY_ROWS
+    part = lambda key, count: F.pmod(F.xxhash64(key), F.lit(count).cast("long"))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+    sent = distinct.withColumn("block", part("query_id", blocks)).withColumn("shard", every(shards))
+    filed = rows.withColumn("shard", part("vec_id", shards)).withColumn("block", every(blocks))
+    pairs = sent.groupBy("block", "shard").cogroup(filed.groupBy("block", "shard"))
+    found = pairs.applyInPandas(_search(space, count + 1, probed_share), "query_id long, vec_id long, score double")
     order = lambda key: Window.partitionBy(key).orderBy(F.desc("score"), "vec_id")
     best = found.withColumn("rank", F.row_number().over(order("query_id"))).where(F.col("rank") <= count + 1).drop("rank")
     members = asked.join(distinct, "vector").select(F.col("vec_id").alias("member"), "query_id")
