@@ -1,7 +1,7 @@
 """Find licence statements by the Dice coefficient over word bigrams.
 
-Lines, and blocks of lines between blank ones none of whose lines match, are normalised to lower-case words and compared with
-templates: short notices and the paragraphs of common licence texts. Two sets of bigrams of sizes a
+Lines, and blocks of lines between blank ones, are normalised to lower-case words and compared with
+templates; a block is left out if one of its lines states the same licence. Templates are short notices and the paragraphs of common licence texts. Two sets of bigrams of sizes a
 and b can reach a Dice coefficient of d only if a / b lies between d / (2 - d) and (2 - d) / d, so
 passages are first dropped by size, then compared with the templates of fitting size only.
 
@@ -91,14 +91,18 @@ def best_match(passage: Column, templates: Mapping[str, Sequence[str]] = TEMPLAT
 
 
 def _in_block(block: Column, min_dice: float) -> Column:
-    """The lines of a block that state a licence, or else the block if it does as a whole."""
+    """The lines of a block that state a licence, and the block if it states another one as a whole."""
 
     def stated(passages: Column) -> Column:
         judged = F.transform(passages, lambda one: F.struct(one.alias("passage"), best_match(one, min_dice=min_dice).alias("match")))
         return F.filter(judged, lambda one: one["match"].isNotNull())
 
-    several = F.contains(block, F.lit("\n"))
-    return let(stated(F.split(block, "\n")), lambda lines: F.when((F.size(lines) > 0) | ~several, lines).otherwise(stated(F.array(block))))
+    def with_block(lines: Column) -> Column:
+        licenses = F.transform(lines, lambda line: line["match"]["license"])
+        as_whole = F.filter(stated(F.array(block)), lambda one: ~F.array_contains(licenses, one["match"]["license"]))
+        return F.when(F.contains(block, F.lit("\n")), F.concat(lines, as_whole)).otherwise(lines)
+
+    return let(stated(F.split(block, "\n")), with_block)
 
 
 def scan(docs: DataFrame, text: str = "text", min_dice: float = MIN_DICE) -> DataFrame:

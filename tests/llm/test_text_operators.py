@@ -151,6 +151,15 @@ def test_license_statements(spark):
     assert sorted((row.doc_id, row.license) for row in found) == [(1, "MIT"), (2, "Apache-2.0"), (6, "MIT"), (6, "MIT"), (7, "MIT")]
 
 
+def test_a_block_is_compared_besides_its_lines(spark):
+    gpl = licenses.TEMPLATES["GPL"][0].replace(" and/or", "\nand/or").replace(" by the", "\nby the").replace(" or (at", "\nor (at")
+    apache = licenses.TEMPLATES["Apache-2.0"][1].replace("; you", ";\nyou").replace(" with the", "\nwith the")
+    text = "Released under the MIT License.\n" + gpl
+    found = licenses.scan(spark.createDataFrame([(1, text), (2, apache)], DOCS)).collect()
+    assert sorted((row.doc_id, row.license) for row in found) == [(1, "GPL"), (1, "MIT"), (2, "Apache-2.0")]
+    assert [row.passage for row in found if row.license == "GPL"] == [text]
+
+
 # Made-up personal data for the tests.
 CARD, OTHER_CARD = "4539 5787 6362 1486", "4539 5787 6362 1487"
 PATTERNS = {
