@@ -151,6 +151,20 @@ def test_license_statements(spark):
     assert sorted((row.doc_id, row.license) for row in found) == [(1, "MIT"), (2, "Apache-2.0"), (6, "MIT"), (6, "MIT"), (7, "MIT")]
 
 
+def test_licenses_stated_within_other_text(spark):
+    gpl = licenses.TEMPLATES["GPL"]
+    wrapped = gpl[0].replace(" and/or", "\nand/or").replace(" by the", "\nby the").replace(" or (at", "\nor (at")
+    rows = [
+        (1, "(c) 2024 Example Ltd. Released under the MIT License. All rights reserved."),
+        (2, "We took many photos. This work is licensed under a Creative Commons Attribution 4.0 International License. Write to us for more of them."),
+        (3, "# " + wrapped.replace("\n", "\n# ") + "\n#\n# " + gpl[1]), (4, "It was released under the MIT Press name."),
+        (5, "Note: released under the MIT License. Part two of it is also released under the MIT License, as said."),
+    ]
+    found = licenses.scan(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((row.doc_id, row.license) for row in found) == [(1, "MIT"), (2, "CC-BY-4.0"), (3, "GPL"), (3, "GPL"), (5, "MIT"), (5, "MIT")]
+    assert all(row.passage in rows[row.doc_id - 1][1] for row in found)
+
+
 def test_a_block_is_compared_besides_its_lines(spark):
     gpl = licenses.TEMPLATES["GPL"][0].replace(" and/or", "\nand/or").replace(" by the", "\nby the").replace(" or (at", "\nor (at")
     apache = licenses.TEMPLATES["Apache-2.0"][1].replace("; you", ";\nyou").replace(" with the", "\nwith the")
