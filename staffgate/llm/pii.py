@@ -5,7 +5,7 @@ international phone numbers. What only resembles these (long numbers in other no
 addresses) becomes a token of a conditional random field, as do the patterns' own finds, whose
 labels are fixed. Neighbouring tokens share a potential, and so do distant ones that are equal or
 similar: a number mistyped once, or written again without its country code, takes the label of its
-twin. Loopy belief propagation passes these messages through each document, and tokens that end
+twin. Loopy belief propagation passes these messages through each document until they settle, and tokens that end
 up with a label are added to the patterns' finds.
 
 The weights are learned by pseudo-likelihood from the patterns' finds in a bounded sample of
@@ -15,6 +15,8 @@ documents. NULL and empty texts hold nothing. Repeated rows give equal results.
 from __future__ import annotations
 
 import re
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -40,7 +42,8 @@ SPELLED_DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?)[A-Za-z0-
 TRAINING_DOCUMENTS = 20_000
 TRAINING_TOKENS = 50_000
 STEPS, RATE, DECAY = 300, 0.5, 1e-3
-MESSAGE_ROUNDS = 10
+# Messages count as settled once none changes by more. Should they swing, steps shrink after a round for each token, 50 at least.
+SETTLED, SHRINK = 1e-4, 0.9
 # Features: bias, seven classes of digit counts, five marks, and the labels around a token.
 DIGIT_CLASSES = (7, 10, 12, 14, 17, 20)
 MARKS = ("+", "(", ".", "-", " ")
@@ -117,16 +120,22 @@ class Tokens:
         return rows
 
     def twins(self) -> list[tuple[int, int]]:
-        """Pairs of tokens that follow each other among those with the same ending or beginning."""
-        last, pairs = {}, set()
+        """Pairs of tokens with the same ending or beginning: each with the one before it and the nearest find of a pattern."""
+        groups, pairs = defaultdict(list), set()
         for i, text in enumerate(self.texts):
             plain = re.sub(r"[\[(](?:at|dot)[\])]|[^a-z0-9]", "", text.lower())
             digits = _digits(text)
             keys = [plain] if any(c.isalpha() for c in plain) else [("end", digits[-7:]), *([("start", digits[:8])] if len(digits) >= 14 else [])]
             for key in keys:
-                if key in last:
-                    pairs.add((last[key], i))
-                last[key] = i
+                groups[key].append(i)
+        for group in groups.values():
+            pairs.update(pairwise(group))
+            finds = [i for i in group if self.fixed[i]]
+            for i in group if finds else []:
+                if not self.fixed[i]:
+                    at = bisect(finds, i)
+                    nearest = min(finds[max(at - 1, 0) : at + 1], key=lambda find: abs(find - i))
+                    pairs.add((min(i, nearest), max(i, nearest)))
         return sorted(pairs)
 
 
@@ -173,14 +182,18 @@ class Field:
         ties = np.concatenate([ties, ties.transpose(0, 2, 1)])
         back = np.roll(np.arange(len(source)), len(links))
         messages = np.full((len(source), len(LABELS)), 1 / len(LABELS))
-        for _ in range(MESSAGE_ROUNDS):
+        step, change, rounds = 0.5, 1.0, 0
+        while len(source) and change > SETTLED:
             logs = np.log(messages)
             heard = np.zeros((count, len(LABELS)))
             np.add.at(heard, target, logs)
             sent = heard[source] - logs[back]
             sent = own[source] * np.exp(sent - sent.max(1, keepdims=True)) + 1e-30
             new = np.einsum("ea,eab->eb", sent, ties)
-            messages = (messages + new / new.sum(1, keepdims=True)) / 2
+            moved = step * (new / new.sum(1, keepdims=True) - messages)
+            messages, change, rounds = messages + moved, np.abs(moved).max(), rounds + 1
+            if rounds > max(count, 50):
+                step *= SHRINK
         heard = np.zeros((count, len(LABELS)))
         np.add.at(heard, target, np.log(messages))
         return (np.log(own + 1e-300) + heard).argmax(1)

@@ -211,3 +211,17 @@ def test_similar_numbers_take_the_label_of_their_twin(spark):
     assert [text[s.start : s.end] for s in found[0].found if s.kind == "card"] == [CARD, OTHER_CARD]
     assert found[0].clean.count("<card>") == 2 and "123456789" in found[0].clean
     assert [(row.found, row.clean) for row in found[1:]] == [([], None), ([], "")]
+
+
+@pytest.mark.parametrize("link", ["twin", "chain"])
+def test_labels_reach_distant_tokens(link):
+    # Made-up numbers: the second card fails its checksum.
+    field = pii.Field(np.zeros(0, int), np.zeros((0, pii.TWIN + len(pii.LABELS))))
+    if link == "twin":
+        field.shape[0, 0], field.twin = 0.5, 2 * np.eye(len(pii.LABELS))
+        later = [OTHER_CARD] * 60
+    else:
+        field.chain = 5 * np.eye(len(pii.LABELS))
+        later = [str(10**9 + 7919 * i) for i in range(60)]
+    text = f"Paid with {CARD}, then {', then '.join(later)}."
+    assert [text[start:end] for kind, start, end, _ in field.spans(text) if kind == "card"] == [CARD, *later]
