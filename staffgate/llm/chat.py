@@ -4,7 +4,9 @@ Turns are written as ``<|turn|>role<|text|>text<|end|>``. Running sums of the tu
 conversation between turns into windows that fit the budget. Every window starts with the
 conversation's system turn and the latest turns before it, as far as a smaller budget
 allows; these repeats are not trained on again, so each assistant text is under the loss
-mask of one window only. A turn is never cut: one that exceeds the budget has a window to itself.
+mask of one window only. A turn is never cut, and the system turn is never left out: a turn that
+does not fit into the budget together with the system turn has a window with only that one before it,
+which exceeds the budget.
 
 A control string inside a text gets a backslash after its ``<``, and one more if it has some, which
 ``unescape`` takes back. NULL roles and texts count as empty. Turns without a number come last;
@@ -63,8 +65,6 @@ class _Conversation:
         past, self.turns = [*(turn for turn in self.repeated if turn is not self.system), *self.turns], []
         self.repeated = [self.system] if self.system else []
         room = self.budget - tokens - sum(turn[2] for turn in self.repeated)
-        if room < 0:
-            self.repeated, past = [], []
         room, recent = min(room, self.history), []
         for turn in reversed(past):
             room -= turn[2]

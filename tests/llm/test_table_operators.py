@@ -91,6 +91,15 @@ def test_conversations_survive_the_windows(spark):
     assert jobs.conversation_digests(turns.limit(0)).count() == 0
 
 
+def test_long_turns_keep_their_system_turn(spark):
+    # Made-up turns; the answer alone fits into the budget, but not together with the system turn.
+    said = [("system", "Be kind. " * 10), ("user", "Why?"), ("assistant", "so " * 90), ("user", "And?"), ("assistant", "so " * 200)]
+    turns = spark.createDataFrame([(1, i, *turn) for i, turn in enumerate(said)], "conv_id long, turn long, role string, text string")
+    windows = chat.format_windows(turns, lambda text: F.size(F.split(text, " ")), budget=100, history=30).orderBy("window").collect()
+    assert all(chat.read_turns(row.text)[0] == said[0] for row in windows)
+    assert [turn for row in windows for turn in chat.read_turns(row.text, row.n_repeated)] == said
+
+
 def test_neighbours_are_found_and_ranked(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(1500, 24)).round(3)
