@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffgate.llm import ann, bpe, chat, langid, licenses, mixing, pii, quality, simhash, warc
+from staffgate.llm import ann, bpe, chat, langid, licenses, merkle, mixing, packing, periodic, pii, quality, simhash, warc
 from staffgate.llm.text import whole, word_count
 from staffgate.runtime import fresh_dir, materialize
 
@@ -97,3 +97,39 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter(by_pattern, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, pii.KINDS), F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def manifest_audit(received: DataFrame) -> DataFrame:
+    """A Merkle tree over documents, by language, and whether each document's received copy leads to its root.
+
+    ``received_n_chars`` is the length that arrived with a document's copy; all else arrived as it was.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    audited = merkle.audit(received, "doc_id", "lang", columns, {"n_chars": "received_n_chars"})
+    return audited.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"), "folded_root", "verified",
+    )
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Every document's periodic runs: their number, the longest one, and digests of all and of the text without the repeats."""
+    found = docs.select("doc_id", periodic.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(
+        run["length"].alias("length"), (-run["start"]).alias("before"), (-run["period"]).alias("shorter"),
+    )))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    described = found.withColumn("longest", longest)
+    return described.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"), F.col("longest.length").alias("length"),
+        (-F.col("longest.shorter")).alias("period"), F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document goes when documents are packed into training sequences."""
+    docs = _table(spark, folder, "documents").select("doc_id", packing.pieces(F.col("text")).alias("pieces"))
+    last = F.element_at("pieces", -1)
+    cut = docs.select("doc_id", (last["start"] + last["length"]).alias("doc_tokens"), F.inline("pieces"))
+    pieces = cut.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.pack(pieces, ["doc_id", "start"])
