@@ -31,20 +31,20 @@ from staffgate.runtime import materialize
 
 CAPACITY = 2048
 END_TOKEN = 1
-REMEMBERED_WORDS = 500_000
-GROUP = 100
+REMEMBERED_WORDS = 100_000
+GROUP = 200
 BUCKET_ROWS = 10_000
 
 
 class WordCodec(dict):
-    """Ids of words as little-endian 32-bit numbers, worked out when first asked for.
+    """Ids of texts as little-endian 32-bit numbers, and of the odd words met so far.
 
     For tokenizers that lower-case texts, drop blanks, part letters from other characters and mark the last piece of a word
-    by ``</w>``. Words of common letters go to a faster encoder with the same vocabulary, in which a control character
-    stands for the mark; any other word goes to the tokenizer itself.
+    by ``</w>``. Stretches of plain words go to a faster encoder with the same vocabulary, in which a control character
+    stands for the mark; words with other characters go to the tokenizer itself.
     """
 
-    PLAIN = re.compile("([A-Za-z\u00e0-\u00f6\u00f8-\u00ff]+)([,.]?)")
+    PLAIN = re.compile(r"(?<![^ \n])(?:[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]++[,.]?+(?:[ \n]++|\Z))++")
     END = "\x01"
 
     def __init__(self, path: str):
@@ -62,38 +62,26 @@ class WordCodec(dict):
                 ranks[bytes(map(byte_of.get, letters)) + self.END.encode() * (letters != piece)] = rank
         self.plain = tiktoken.Encoding("words", pat_str=f"[^{self.END}]+{self.END}", mergeable_ranks=ranks, special_tokens={})
 
-        self.ends_word = np.zeros(max(ranks.values()) + 1, bool)
-        self.ends_word[[rank for piece, rank in ranks.items() if piece.endswith(self.END.encode())]] = True
-
-    def learn(self, words: set[str]) -> None:
-        """Work out the ids of all new words of common letters together."""
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        plain = {found[1] for word in words if word not in self and (found := self.PLAIN.fullmatch(word))}
-        new = [word for word in plain if word not in self]
-        ids = np.array(self.plain.encode_ordinary("".join([word.lower() + self.END for word in new])), "<u4")
-        ends, packed, start = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), ids.tobytes(), 0
-        for word, end in zip(new, ends, strict=True):
-            self[word] = packed[start:end]
-            start = end
-
     def __missing__(self, word: str) -> bytes:
-        plain = self.PLAIN.fullmatch(word)
-        if plain and plain[2]:
-            packed = self[plain[1]] + self[plain[2]]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-            packed = struct.pack(f"<{len(ids)}I", *ids)
-        self[word] = packed
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[word] = packed = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
         return packed
 
-    def encode(self, texts: Sequence[str]) -> Iterator[bytes]:
-        """The ids of every text."""
-        for at in range(0, len(texts), GROUP):
-            split = [text.replace("\n", " ").split(" ") for text in texts[at : at + GROUP]]
-            self.learn(set().union(*split))
-            for words in split:
-                yield b"".join(map(self.__getitem__, words))
+    def encode(self, text: str) -> bytes:
+        parts, done = [], 0
+        for stretch in self.PLAIN.finditer(text):
+            if done < stretch.start():
+                parts += map(self.__getitem__, text[done : stretch.start()].replace("\n", " ").split(" "))
+            marked = stretch[0].lower().replace(",", " ,").replace(".", " .").replace("\n", self.END).replace(" ", self.END)
+            parts.append(_packed(self.plain.encode_ordinary(marked + self.END)))
+            done = stretch.end()
+        parts += map(self.__getitem__, text[done:].replace("\n", " ").split(" "))
+        return b"".join(parts)
+
+
+def _packed(ids: Sequence[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
 
 
 def pieces(text: Column, path: str | None = None, capacity: int = CAPACITY, end_token: int = END_TOKEN) -> Column:
@@ -107,12 +95,13 @@ def pieces(text: Column, path: str | None = None, capacity: int = CAPACITY, end_
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec, end = WordCodec(path), struct.pack("<I", end_token)
         for texts in batches:
-            encoded = (ids + end for ids in codec.encode(texts.fillna("").tolist()))
-            yield pd.Series([
-                [{"start": at // 4, "length": len(ids[at : at + 4 * capacity]) // 4, "ids": ids[at : at + 4 * capacity]}
-                 for at in range(0, len(ids), 4 * capacity)]
-                for ids in encoded
-            ], dtype=object)
+            for at in range(0, len(texts), GROUP):
+                encoded = (codec.encode(text or "") + end for text in texts.iloc[at : at + GROUP])
+                yield pd.Series([
+                    [{"start": at // 4, "length": len(ids[at : at + 4 * capacity]) // 4, "ids": ids[at : at + 4 * capacity]}
+                     for at in range(0, len(ids), 4 * capacity)]
+                    for ids in encoded
+                ], dtype=object)
 
     return cut(text)
 
