@@ -37,3 +37,18 @@ def assign_ids(
     return numbered.withColumn(
         id_col, (start + 1 + (F.col("_rn") - 1) * F.lit(buckets) + F.col("_bucket")).cast("long")
     ).drop("_bucket", "_rn")
+
+
+def ordered_ids(rows: DataFrame, bucket: Column, order_by: list[str | Column], existing_ids: DataFrame) -> DataFrame:
+    """Add ``id`` above the greatest existing id, without gaps and ascending by ``bucket``, then ``order_by``.
+
+    ``bucket`` splits the rows into small ordered groups, such as the minutes of a log; only these are sorted.
+    """
+    start = existing_ids.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
+    rows = rows.withColumn("_bucket", bucket)
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    starts = counts.select("_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_by))
+    numbered = rows.withColumn("_place", place).join(starts, "_bucket")
+    return numbered.withColumn("id", start + F.col("_start") + F.col("_place")).drop("_bucket", "_start", "_place")

@@ -165,7 +165,7 @@ def apply_token_patches(tokens: DataFrame, patches: DataFrame) -> DataFrame:
     )
 
 
-def session_pairs(logins: DataFrame, tokens: DataFrame, refresh_ttl=REFRESH_TTL, access_ttl=ACCESS_TTL) -> DataFrame:
+def pair_rows(logins: DataFrame, refresh_ttl=REFRESH_TTL, access_ttl=ACCESS_TTL) -> DataFrame:
     """Two ledger rows per login (``seq, user_id, at, access, refresh, parent``): a refresh token
     with the given parent and an access token whose parent is the refresh token."""
     created = truncate_to_second(F.col("at"))
@@ -180,12 +180,16 @@ def session_pairs(logins: DataFrame, tokens: DataFrame, refresh_ttl=REFRESH_TTL,
         ),
     )
     rows = logins.select("seq", "user_id", created.alias("created_at"), F.inline(pair))
-    rows = rows.select(
+    return rows.select(
         "seq", "type", "user_id", "token", "parent_token", F.lit(False).alias("revoked"),
         F.lit(None).cast("timestamp_ntz").alias("consumed_at"), F.col("expires_at").cast("timestamp_ntz"),
         "created_at", F.col("created_at").alias("updated_at"),
     )
-    return assign_ids(rows, ["seq", "type"], tokens.select("id"))
+
+
+def session_pairs(logins: DataFrame, tokens: DataFrame, refresh_ttl=REFRESH_TTL, access_ttl=ACCESS_TTL) -> DataFrame:
+    """``pair_rows`` with fresh ids above the ledger's."""
+    return assign_ids(pair_rows(logins, refresh_ttl, access_ttl), ["seq", "type"], tokens.select("id"))
 
 
 def apply_changes(tokens: DataFrame, changed: DataFrame, appended: DataFrame | None = None) -> DataFrame:

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from staffgate.functions import tokens as TK
 from staffgate.functions.text import directory_key
+from staffgate.functions.timestamps import micros
 from staffgate.operators import ledger as L
 from staffgate.operators import reconcile as C
 from staffgate.operators import lineage as G
 from staffgate.operators import requests as Q
 from staffgate.operators.directory import active_by_id, first_active_by
+from staffgate.operators.replay import Replay
+from staffgate.operators.replay import forked_sessions as forks
 from staffgate.plans.hr import leavers_of
 from staffgate.rules import DEFAULT_AS_OF
 from staffgate.runtime import fresh_dir, materialize
@@ -72,10 +75,13 @@ def reuse_incidents(spark: SparkSession, base: str) -> DataFrame:
 
 def audit(log: DataFrame, tokens: DataFrame, users: DataFrame, key: bytes) -> DataFrame:
     """Decide for each protected call whether it should have passed, and why not."""
-    req = log.withColumn("_token", Q.presented_token(log))
+    return _decide(L.with_ledger_row(log.withColumn("_token", Q.presented_token(log)), "_token", tokens), users, key)
+
+
+def _decide(req: DataFrame, users: DataFrame, key: bytes) -> DataFrame:
+    """Outcomes of calls whose token (``_token``) has its ledger row attached (``t_id``, ``t_revoked``)."""
     checked = TK.verify(F.col("_token"), key, F.col("at"))
     req = req.withColumns({"_sub": checked["sub"], "_type": checked["type"], "_status": checked["status"]})
-    req = L.with_ledger_row(req, "_token", tokens)
     accounts = first_active_by(users, "cpf_cnpj", ["manager"])
     req = req.join(accounts, directory_key(F.col("_sub")) == accounts["_key"], "left")
     outcome = (
@@ -104,6 +110,38 @@ def audit_requests(spark: SparkSession, base: str, key: str | bytes = SIGNING_KE
     return audit(calls, t.auth_tokens, t.dir_users, _key(key))
 
 
+def _replay(t: Tables) -> Replay:
+    return Replay(t.day_requests, t.auth_tokens, t.dir_users)
+
+
+def replay_session_requests(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Replay the day's logins, rotations and logouts in order; write the ledger they leave.
+
+    Unlike ``append_sessions``, ``apply_rotations`` and ``apply_logouts``, which judge a log against one snapshot, this
+    accepts tokens that were issued earlier in the same log.
+    """
+    replay = _replay(Tables(spark, base))
+    SnapshotStore(spark, target or fresh_dir(spark, "ledger")).commit(replay.ledger())
+    return replay.outcomes.select("seq", "kind", "user_id", "outcome")
+
+
+def access_at_call_time(spark: SparkSession, base: str, key: str | bytes = SIGNING_KEY) -> DataFrame:
+    """Audit the day's protected calls against the ledger as it stood at each call."""
+    t = Tables(spark, base)
+    calls = Q.of_kind(t.day_requests, "api", columns=Q.PROTECTED_CALL)
+    calls = calls.withColumns({"_token": Q.presented_token(calls), "_moment": F.struct(micros(F.col("at")).alias("at_us"), "seq")})
+    keys = calls.select(F.col("_token").alias("token")).where("token is not null").distinct()
+    usable = _replay(t).validity(keys).withColumnRenamed("token", "_tok")
+    calls = calls.join(usable, F.col("_token") == F.col("_tok"), "left")
+    known = F.when(F.col("since") < F.col("_moment"), F.lit(1))
+    return _decide(calls.withColumns({"t_id": known, "t_revoked": F.col("until") < F.col("_moment")}), t.dir_users, _key(key))
+
+
+def forked_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Refresh tokens that were rotated into several branches by the end of the day."""
+    return forks(materialize(_replay(Tables(spark, base)).ledger(), "ledger"))
+
+
 def token_string_collisions(spark: SparkSession, base: str) -> DataFrame:
     """Token strings stored on more than one ledger row."""
     return L.string_collisions(Tables(spark, base).auth_tokens)

@@ -74,6 +74,7 @@ DIRECTORY_TABLES: dict[str, StructType] = {
 SESSION_TABLES: dict[str, StructType] = {
     "auth_tokens": AUTH_TOKENS,
     "api_requests": API_REQUESTS,
+    "day_requests": API_REQUESTS,
 }
 
 ALL_TABLES: dict[str, StructType] = {**HR_TABLES, **DIRECTORY_TABLES, **SESSION_TABLES}

@@ -113,6 +113,10 @@ class Tables:
     def api_requests(self) -> DataFrame:
         return self._read("api_requests")
 
+    @cached_property
+    def day_requests(self) -> DataFrame:
+        return self._read("day_requests")
+
 
 def load_hr_extracts(spark: SparkSession, base: str) -> DataFrame:
     """Check and read the seven HR tables; one row per table with its row count.
