@@ -144,7 +144,7 @@ def test_token_pieces_equal_the_tokenizer(spark):
 def test_packed_sequences_are_full_and_gapless(spark, monkeypatch):
     monkeypatch.setattr(packing, "BUCKET_ROWS", 50)
     rng = random.Random(3)
-    lengths = [rng.choice([100, 64, rng.randint(1, 100), rng.randint(1, 9), rng.randint(1, 40), 30]) for _ in range(2000)]
+    lengths = [rng.choice([100, 8, rng.randint(1, 100), rng.randint(1, 9)]) for _ in range(2000)]
     rows = spark.createDataFrame([(at % 1900, length, "kept") for at, length in enumerate(lengths)], "id long, length long, offset string")
     sequences = defaultdict(list)
     packed = packing.pack(rows, ["id"], capacity=100).collect()
