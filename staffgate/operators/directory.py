@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from staffgate.functions.ids import assign_ids
 from staffgate.functions.text import directory_key
 from staffgate.functions.tokens import is_object, is_type
 from staffgate.operators.requests import INTEGER_TYPES, field, field_variant, present, present_non_null
+from staffgate.operators.slices import sliced, until_stable
 from staffgate.runtime import materialize
 from staffgate.sources.schemas import DIR_USERS
 
@@ -183,45 +185,40 @@ def first_claims_win(candidates: DataFrame, keys: list[tuple[str, str]]) -> Data
     earlier accepted request is refused with that key's reason.
 
     ``keys`` lists ``(column, reason)`` in priority order; values compare ignoring case, accents
-    and trailing spaces, and NULLs claim nothing. Each round accepts every undecided request
-    that is the lowest undecided ``seq`` for all of its values, then refuses the undecided
-    requests that clash with a request just accepted. This equals deciding one request at a
-    time, but costs a few joins per round, and rounds are few because a round settles every
-    request whose earlier rivals are settled. Requests whose values no other request claims
-    are accepted without entering the rounds. Returns ``seq`` and ``clash`` (NULL = accepted).
+    and trailing spaces, and NULLs claim nothing. Only requests that share a value with another one
+    are looked at in order, slice by slice. Returns ``seq`` and ``clash`` (NULL = accepted).
     """
-    claims = None
-    for priority, (col, reason) in enumerate(keys):
-        part = candidates.where(F.col(col).isNotNull()).select(
-            "seq", F.lit(reason).alias("_r"), F.lit(priority).alias("_p"), F.lit(col).alias("_k"),
-            directory_key(col).alias("_v"),
-        )
-        claims = part if claims is None else claims.unionByName(part)
-    shared = claims.groupBy("_k", "_v").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    contested = claims.join(shared, ["_k", "_v"], "left_semi").select("seq").distinct()
-    all_free = candidates.select("seq").distinct().select("seq", F.lit(None).cast("string").alias("clash"))
-    if contested.isEmpty():
-        return all_free
-    claims = materialize(claims, "claims")
-    undecided = materialize(contested, "contested")
-    out = all_free.join(undecided, "seq", "left_anti")
-    while not undecided.isEmpty():
-        open_claims = claims.join(undecided, "seq", "left_semi")
-        lowest = open_claims.groupBy("_k", "_v").agg(F.min("seq").alias("_low"))
-        blocked = open_claims.join(lowest, ["_k", "_v"]).where(F.col("seq") != F.col("_low")).select("seq")
-        winners = undecided.join(blocked, "seq", "left_anti")
-        won = claims.join(winners, "seq", "left_semi").select("_k", "_v", F.col("seq").alias("_winner"))
-        losers = (
-            open_claims.join(won, ["_k", "_v"])
-            .where(F.col("seq") != F.col("_winner"))
-            .groupBy("seq")
-            .agg(F.min_by("_r", "_p").alias("clash"))
-        )
-        accepted = winners.select("seq", F.lit(None).cast("string").alias("clash"))
-        step = materialize(accepted.unionByName(losers), "decided")
-        out = out.unionByName(step)
-        undecided = materialize(undecided.join(step.select("seq"), "seq", "left_anti"), "contested")
-    return out
+    claim = F.array(*[F.struct(F.lit(i).alias("key"), directory_key(col).alias("value")) for i, (col, _) in enumerate(keys)])
+    claims = candidates.select("seq", F.inline(claim)).where(F.col("value").isNotNull())
+    # A shared value is known by the first request that claims it.
+    shared = claims.groupBy("key", "value").agg(F.min("seq").alias("value_id"), F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    contested = claims.join(shared, ["key", "value"]).groupBy("seq").agg(F.sort_array(F.collect_list(F.struct("key", "value_id"))).alias("claims"))
+    contested = sliced(contested, ["seq"], "contested")
+
+    def decide(requests: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        taken, clashes = set(zip(held["key"], held["value_id"], strict=True)), []
+        requests = requests.sort_values("seq")
+        for claimed in requests["claims"]:
+            clash = next((c["key"] for c in claimed if (c["key"], c["value_id"]) in taken), None)
+            clashes.append(None if clash is None else keys[clash][1])
+            if clash is None:
+                taken.update((c["key"], c["value_id"]) for c in claimed)
+        return requests[["slice", "seq"]].assign(clash=clashes)
+
+    wanted = contested.select("slice", "seq", F.inline("claims"))
+
+    def step(before: DataFrame) -> DataFrame:
+        accepted = wanted.join(before.where(F.col("clash").isNull()).select("seq"), "seq", "left_semi")
+        first = accepted.groupBy("key", "value_id").agg(F.min("slice").alias("_since"))
+        held = wanted.select("slice", "key", "value_id").distinct().join(first, ["key", "value_id"]).where(F.col("_since") < F.col("slice"))
+        held = held.select(F.col("slice").alias("of_slice"), "key", "value_id")
+        groups = contested.groupBy("slice").cogroup(held.groupBy("of_slice"))
+        return groups.applyInPandas(decide, "slice int, seq long, clash string")
+
+    nothing = contested.select("seq", F.lit("").alias("clash"))
+    decided = until_stable(step, nothing, ["seq", "clash"], "decided").select("seq", "clash")
+    free = candidates.select("seq").distinct().join(decided, "seq", "left_anti")
+    return free.select("seq", F.lit(None).cast("string").alias("clash")).unionByName(decided)
 
 
 def parse_account_request(requests: DataFrame) -> DataFrame:
@@ -306,6 +303,37 @@ def _held_by_other(patches: DataFrame, users: DataFrame, col: str, own: str, fla
     return hits.select("seq").distinct().withColumn(flag, F.lit(True))
 
 
+def parse_patches(requests: DataFrame) -> DataFrame:
+    """Account id (``pid``) of each patch, and per field whether it is set (``_set_*``) and its new value (``_new_*``)."""
+    v = F.col("_v")
+    return with_body(requests).select(
+        "seq",
+        body_id(v).alias("pid"),
+        *[present(v, c).alias(f"_set_{c}") for c in PATCHABLE],
+        *[field(v, c, "int" if c == "manager" else "string").alias(f"_new_{c}") for c in PATCHABLE],
+    )
+
+
+def merge_patches(users: DataFrame, patches: DataFrame, order: str, time: Column) -> DataFrame:
+    """``users`` after ``patches``; per field the patch with the highest ``order`` counts.
+
+    ``updated_at`` becomes ``time`` where a value really changes.
+    """
+    merged = patches.groupBy(F.col("pid").alias("id")).agg(
+        *[F.max(F.when(F.col(f"_set_{c}"), F.col(order))).alias(f"_s_{c}") for c in PATCHABLE],
+        *[F.max_by(F.col(f"_new_{c}"), F.when(F.col(f"_set_{c}"), F.col(order))).alias(f"_v_{c}") for c in PATCHABLE],
+    )
+    out = users.join(merged, "id", "left")
+    changed = F.lit(False)
+    for c in PATCHABLE:
+        changed = changed | (F.col(f"_s_{c}").isNotNull() & ~F.col(c).eqNullSafe(F.col(f"_v_{c}")))
+    out = out.withColumn("_changed", changed).withColumns(
+        {c: F.when(F.col(f"_s_{c}").isNotNull(), F.col(f"_v_{c}")).otherwise(F.col(c)) for c in PATCHABLE}
+    )
+    out = out.withColumn("updated_at", F.when(F.col("_changed"), time).otherwise(F.col("updated_at")))
+    return out.select(*USER_COLUMNS)
+
+
 def patch_users(requests: DataFrame, users: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """Apply partial updates; returns the next directory and the refused patches (``seq, id, reason``).
 
@@ -313,13 +341,7 @@ def patch_users(requests: DataFrame, users: DataFrame, as_of: dt.datetime) -> tu
     of one account apply in ``seq`` order, so per field the highest ``seq`` wins, and
     ``updated_at`` moves only when a value really changes.
     """
-    v = F.col("_v")
-    patches = with_body(requests).select(
-        "seq",
-        body_id(v).alias("pid"),
-        *[present(v, c).alias(f"_set_{c}") for c in PATCHABLE],
-        *[field(v, c, "int" if c == "manager" else "string").alias(f"_new_{c}") for c in PATCHABLE],
-    )
+    patches = parse_patches(requests)
     own = active(users).select(
         F.col("id").alias("pid"), F.col("email").alias("_own_email"), F.col("cpf_cnpj").alias("_own_cpf"),
         F.lit(True).alias("_exists"),
@@ -335,21 +357,7 @@ def patch_users(requests: DataFrame, users: DataFrame, as_of: dt.datetime) -> tu
     )
     p = p.withColumn("reason", reason)
     refused = p.where(F.col("reason").isNotNull()).select("seq", F.col("pid").alias("id"), "reason")
-    merged = p.where(F.col("reason").isNull()).groupBy(F.col("pid").alias("id")).agg(
-        *[F.max(F.when(F.col(f"_set_{c}"), F.col("seq"))).alias(f"_s_{c}") for c in PATCHABLE],
-        *[F.max_by(F.col(f"_new_{c}"), F.when(F.col(f"_set_{c}"), F.col("seq"))).alias(f"_v_{c}") for c in PATCHABLE],
-    )
-    out = users.join(merged, "id", "left")
-    changed = F.lit(False)
-    for c in PATCHABLE:
-        changed = changed | (F.col(f"_s_{c}").isNotNull() & ~F.col(c).eqNullSafe(F.col(f"_v_{c}")))
-    out = out.withColumn("_changed", changed).withColumns(
-        {c: F.when(F.col(f"_s_{c}").isNotNull(), F.col(f"_v_{c}")).otherwise(F.col(c)) for c in PATCHABLE}
-    )
-    out = out.withColumn(
-        "updated_at", F.when(F.col("_changed"), ntz(as_of)).otherwise(F.col("updated_at"))
-    )
-    return out.select(*USER_COLUMNS), refused
+    return merge_patches(users, p.where(F.col("reason").isNull()), "seq", ntz(as_of)), refused
 
 
 def soft_delete(requests: DataFrame, users: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:

@@ -28,6 +28,7 @@ from staffgate.functions.ids import ordered_ids
 from staffgate.functions.timestamps import from_micros, micros
 from staffgate.operators import ledger as L
 from staffgate.operators.directory import active_by_id
+from staffgate.operators.slices import until_stable
 from staffgate.runtime import materialize
 
 GRACE = L.GRACE_SECONDS * 1_000_000
@@ -173,14 +174,8 @@ class Replay:
         minted = self.minted.join(keys, "token", "left_semi")
         several = minted.groupBy("token").count().where("count > 1").select("token")
         outcomes = self.requests.select("seq", "at_us", F.lit("accepted").alias("outcome"), F.lit(None).cast("long").alias("owner"))
-        last = None
-        while True:
-            histories = self._histories(asked, keys, held, minted, several, outcomes)
-            outcomes = materialize(self._judged(histories), "replay-outcomes")
-            state = outcomes.agg(F.count("*"), F.bit_xor(F.xxhash64("seq", "outcome", "owner"))).first()
-            if state == last:
-                return outcomes
-            last = state
+        step = lambda before: self._judged(self._histories(asked, keys, held, minted, several, before))
+        return until_stable(step, outcomes, ["seq", "outcome", "owner"], "replay-outcomes")
 
     def _histories(
         self, asked: DataFrame, keys: DataFrame, held: DataFrame, minted: DataFrame, several: DataFrame, before: DataFrame,

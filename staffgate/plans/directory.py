@@ -13,6 +13,7 @@ from staffgate.operators import directory as D
 from staffgate.operators import identity as I
 from staffgate.operators import ledger as L
 from staffgate.operators import requests as Q
+from staffgate.operators.admin import apply_batch
 from staffgate.rules import DEFAULT_AS_OF
 from staffgate.runtime import fresh_dir, materialize
 from staffgate.sources.snapshots import SnapshotStore
@@ -102,38 +103,13 @@ def replace_password_hashes(spark: SparkSession, base: str) -> DataFrame:
     return outcomes
 
 
-def user_admin_batch(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Apply the log's account creations, patches, deletions and password resets as one batch.
-
-    The four kinds apply in that order, each judged against the directory the previous one
-    left: a patch can reach an account created earlier in the batch, and a deletion sees
-    patched accounts. Each intermediate directory is written to the work folder to cut the
-    plan's lineage.
-    Returns ``seq, kind, user_id, outcome`` and commits the final directory.
-    """
+def user_admin_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Apply the day's account creations, patches, deletions and password resets in request order; write the next directory."""
     t = Tables(spark, base)
-    log = t.api_requests
-    users = t.dir_users
-    created, users = D.import_users(Q.of_kind(log, "user_create", columns=Q.WITH_BODY), users, as_of)
-    users = materialize(users, "admin-created")
-    users, refused = D.patch_users(Q.of_kind(log, "user_patch", columns=Q.WITH_BODY), users, as_of)
-    users = materialize(users, "admin-patched")
-    patches = Q.of_kind(log, "user_patch", columns=Q.WITH_BODY).select(
-        "seq", D.body_id(F.try_parse_json("body")).alias("user_id")
-    )
-    patched = patches.join(refused.select("seq", F.col("reason").alias("outcome")), "seq", "left").select(
-        "seq", "user_id", F.coalesce("outcome", F.lit("applied")).alias("outcome")
-    )
-    deleted, users = D.soft_delete(Q.of_kind(log, "user_delete", columns=Q.WITH_BODY), users, as_of)
-    users = materialize(users, "admin-deleted")
-    reset, users = D.password_resets(Q.of_kind(log, "password_reset", columns=Q.WITH_BODY), users)
-    _commit_users(spark, users, "admin")
-    return (
-        created.select("seq", F.lit("user_create").alias("kind"), F.col("id").alias("user_id"), "outcome")
-        .unionByName(patched.withColumn("kind", F.lit("user_patch")))
-        .unionByName(deleted.select("seq", F.lit("user_delete").alias("kind"), F.col("id").alias("user_id"), "outcome"))
-        .unionByName(reset.withColumn("kind", F.lit("password_reset")))
-    )
+    kinds = ("user_create", "user_patch", "user_delete", "password_reset")
+    outcomes, nxt = apply_batch(Q.of_kind(t.day_requests, *kinds, columns=["seq", "at", "kind", "body"]), t.dir_users)
+    _commit_users(spark, nxt, "admin")
+    return outcomes
 
 
 def search_users(spark: SparkSession, base: str) -> DataFrame:
