@@ -6,8 +6,8 @@ into pieces, worked out by the forward algorithm. A text belongs to the language
 product over its words the highest value. Piece probabilities are learned by
 expectation-maximisation, whose expected counts come from the same sums.
 
-NULL texts and texts without letters are ``und`` with score 0. Runs of over 32 letters are scored in
-stretches of 32. If no labelled text is given, every text is ``und``; ties go to the language
+NULL texts and texts without letters are ``und`` with score 0. Sums over long words are rescaled on the way, so
+runs of letters of any length count whole. If no labelled text is given, every text is ``und``; ties go to the language
 that comes first by name.
 """
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 import base64
 import os
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -24,8 +24,9 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LETTERS = regex.compile(r"\p{L}{1,32}")
-LONGEST_PIECE = 7
+LETTERS = regex.compile(r"\p{L}+")
+RESCALED_EVERY = 32
+BATCH_LETTERS = 1 << 16
 UNDETERMINED = "und"
 TRAINING_DOCUMENTS = 1000
 TRAINING_WORDS = 4000
@@ -40,7 +41,7 @@ def load_pieces(path: str | None = None) -> list[str]:
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
         for line in file:
             piece = base64.b64decode(line.split()[0]).decode("utf-8", "ignore")
-            if len(piece) <= LONGEST_PIECE and piece.removeprefix(" ").isalpha() and piece == piece.lower():
+            if piece.removeprefix(" ").isalpha() and piece == piece.lower():
                 pieces.add(piece)
     return sorted(pieces)
 
@@ -51,54 +52,84 @@ class Segmenter:
     def __init__(self, pieces: Sequence[str]):
         self.ids = {piece: i for i, piece in enumerate(pieces, 1)}
         self.beginnings = {piece[:n]: -1 for piece in pieces for n in range(1, len(piece))} | self.ids
-        self.size = len(pieces) + 1
+        self.size, self.longest = len(pieces) + 1, max(map(len, pieces), default=1)
 
     def places(self, words: Sequence[str]) -> np.ndarray:
         """Piece ids by word, start and length; -1 where there is none. Unknown letters share piece 0."""
-        longest = max(map(len, words))
+        letters, longest = max(map(len, words)), self.longest
         cells, found, get = [], [], self.beginnings.get
         for row, word in enumerate(words):
             for start in range(len(word)):
-                cell = (row * longest + start) * LONGEST_PIECE
+                cell = (row * letters + start) * longest
                 cells.append(cell)
                 found.append(max(get(word[start], 0), 0))
-                for end in range(start + 2, min(start + LONGEST_PIECE, len(word)) + 1):
+                for end in range(start + 2, min(start + longest, len(word)) + 1):
                     piece = get(word[start:end])
                     if piece is None:
                         break
                     cells.append(cell + end - start - 1)
                     found.append(piece)
-        ids = np.full(len(words) * longest * LONGEST_PIECE, -1, np.int32)
+        ids = np.full(len(words) * letters * longest, -1, np.int32)
         ids[cells] = found
-        return ids.reshape(len(words), longest, LONGEST_PIECE)
+        return ids.reshape(len(words), letters, longest)
 
-    def forward(self, places: np.ndarray, chances: np.ndarray) -> np.ndarray:
-        """Sum over segmentations of each word's first letters: word by end by language."""
-        longest, padded = places.shape[1], np.vstack([chances, np.zeros(chances.shape[1])])
-        sums = np.zeros((len(places), longest + 1, chances.shape[1]))
+    def forward(self, places: np.ndarray, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sum over segmentations of each word's first letters: word by end by language, and the logarithms of their scales.
+
+        From time to time the sums still in use are divided by the largest, so that long words don't run out of range.
+        """
+        letters, padded = places.shape[1], np.vstack([chances, np.zeros(chances.shape[1])])
+        sums, scales = np.zeros((2, len(places), letters + 1, chances.shape[1]))
         sums[:, 0] = 1
-        for start in range(longest):
-            for n in range(1, min(longest - start, LONGEST_PIECE) + 1):
+        for start in range(letters):
+            if start and start % RESCALED_EVERY == 0:
+                ahead = sums[:, start : start + self.longest]
+                largest = ahead.max(1, keepdims=True)
+                largest[largest == 0] = 1
+                ahead /= largest
+                scales[:, start:] += np.log(largest)
+            for n in self._lengths(places, start):
                 sums[:, start + n] += sums[:, start] * padded[places[:, start, n - 1]]
-        return sums
+        return sums, scales
+
+    def _lengths(self, places: np.ndarray, start: int) -> list[int]:
+        """Lengths of the pieces that any of the words has at ``start``."""
+        return [int(n) + 1 for n in np.flatnonzero((places[:, start] >= 0).any(0))]
+
+    def log_sums(self, words: Sequence[str], chances: np.ndarray) -> np.ndarray:
+        """Logarithm of every word's sum over all segmentations, by language."""
+        sums, scales = self.forward(self.places(words), chances)
+        rows, lengths = np.arange(len(words)), [*map(len, words)]
+        return np.log(sums[rows, lengths]) + scales[rows, lengths]
 
     def expected(self, words: Sequence[str], weights: np.ndarray, chances: np.ndarray) -> np.ndarray:
         """Expected number of uses of every piece in one language's weighted words."""
         places, lengths = self.places(words), np.array([*map(len, words)])
-        ahead = self.forward(places, chances[:, None])[:, :, 0]
-        longest, padded, rows = places.shape[1], np.append(chances, 0), np.arange(len(words))
+        sums, scales = self.forward(places, chances[:, None])
+        ahead, scales, padded, rows = sums[:, :, 0], scales[:, :, 0], np.append(chances, 0), np.arange(len(words))
         behind = np.zeros_like(ahead)
         behind[rows, lengths] = weights / ahead[rows, lengths]
         uses = np.zeros(len(padded))
-        for start in range(longest - 1, -1, -1):
-            for n in range(1, min(longest - start, LONGEST_PIECE) + 1):
+        for start in range(places.shape[1] - 1, -1, -1):
+            for n in self._lengths(places, start):
                 pieces = places[:, start, n - 1]
-                through = padded[pieces] * behind[:, start + n]
+                through = padded[pieces] * behind[:, start + n] * np.exp(scales[:, start] - scales[:, start + n])
                 np.add.at(uses, pieces, ahead[:, start] * through)
                 behind[:, start] += through
         return uses[:-1]
 
 
+def batches(words: Sequence[str]) -> Iterator[list[str]]:
+    """``words``, shortest first, in batches of a bounded number of letters once padded; a longer word is alone."""
+    words, at = sorted(words, key=len), 0
+    while at < len(words):
+        some = words[at : at + 4096]
+        while len(some) > 1 and len(some) * len(some[-1]) > BATCH_LETTERS:
+            some = some[: max(1, BATCH_LETTERS // len(some[-1]))]
+        yield some
+        at += len(some)
+
+
 def words_of(text: str) -> list[str]:
     return [" " + word for word in LETTERS.findall(text.lower())]
 
@@ -113,16 +144,14 @@ class Model:
         return Model, (list(self.segmenter.ids), self.languages, self.chances)
 
     def _remember(self, words: Iterable[str]) -> None:
-        new = sorted({word for word in words if word not in self.rows}, key=len)
+        new = {word for word in words if word not in self.rows}
         if len(self.rows) + len(new) > REMEMBERED:
             self.rows, self.logs = {}, self.logs[:0]
-            new = sorted(set(words), key=len)
+            new = set(words)
         scored = [self.logs]
-        for at in range(0, len(new), 4096):
-            some = new[at : at + 4096]
-            sums = self.segmenter.forward(self.segmenter.places(some), self.chances)
-            scored.append(np.log(sums[np.arange(len(some)), [*map(len, some)]]))
-        self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
+        for some in batches(sorted(new)):
+            scored.append(self.segmenter.log_sums(some, self.chances))
+            self.rows.update(zip(some, range(len(self.rows), len(self.rows) + len(some)), strict=True))
         self.logs = np.concatenate(scored)
 
     def classify(self, texts: Sequence[str | None]) -> list[tuple[str, float]]:
@@ -145,10 +174,9 @@ def fit(pieces: Sequence[str], counts: dict[str, Counter]) -> Model:
     segmenter, languages = Segmenter(pieces), sorted(counts)
     chances = np.full((segmenter.size, len(languages)), 1 / segmenter.size)
     for column, language in enumerate(languages):
-        words = sorted(counts[language])
-        weights = np.array([counts[language][word] for word in words], float)
+        groups = [(words, np.array([counts[language][word] for word in words], float)) for words in batches(sorted(counts[language]))]
         for _ in range(ROUNDS):
-            uses = 0.1 + segmenter.expected(words, weights, chances[:, column])
+            uses = 0.1 + sum(segmenter.expected(words, weights, chances[:, column]) for words, weights in groups)
             chances[:, column] = uses / uses.sum()
     return Model(pieces, languages, chances)
 
@@ -161,11 +189,11 @@ def learn(
     def split(texts: pd.Series) -> pd.Series:
         return texts.map(words_of)
 
-    known = labelled.where("lang is not null and text is not null")
+    known = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     sizes = known.groupBy("lang").count()
     share = F.least(F.lit(1.0), documents / F.col("count"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    sample = known.join(F.broadcast(sizes), "lang").where(draw < share)
+    sample = known.join(sizes, "lang").where(draw < share)
     counted = sample.select("lang", F.explode(split("text")).alias("word")).groupBy("lang", "word").count()
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     counts: dict[str, Counter] = {}

@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 from staffgate.llm.text import let, whole
 
 MIN_DICE = 0.8
-# Lengths of windows, as shares of the template's; the shorter one only from so many words on, as the
-# beginning of a short notice ("released under the MIT") may go on differently.
-WINDOW_SHARES, LONG_TEMPLATE = (0.75, 1.0, 1.25, 1.5), 20
+# Lengths of windows, as shares of the template's. As the beginning of a notice ("released under the MIT") may go on
+# differently, a window shorter than its template must be close enough without one of the bigrams they share.
+WINDOW_SHARES = (0.75, 1.0, 1.25, 1.5)
 
 # Wordings to look for, by SPDX identifier: usual notices, and paragraphs of the licence texts.
 TEMPLATES: dict[str, list[str]] = {
@@ -46,15 +46,39 @@ TEMPLATES: dict[str, list[str]] = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
         "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     ],
+    "BSD-3-Clause": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "GPL": [
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "AGPL": [
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Affero General Public License for more details.",
+    ],
+    "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    ],
+    "GPL-3.0": [
+        "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "GPL": [
         "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.",
     ],
+    "LGPL-2.1": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "LGPL": [
+        "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General Public License for more details.",
+    ],
     "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
     "MIT": [
         "Released under the MIT License.",
@@ -88,12 +112,12 @@ def _known(templates: Mapping[str, Sequence[str]], min_dice: float) -> Column:
         for words in map(normal_words, templates[name]):
             pairs = [f"{a} {b}" for a, b in pairwise(words)]
             anchors = _anchors(pairs, min_dice)
-            shares = [share for share in WINDOW_SHARES if share >= 1 or len(words) >= LONG_TEMPLATE]
             rows.append({
                 "license": name, "pairs": sorted(set(pairs)), "anchors": anchors,
-                "places": [pairs.index(anchor) for anchor in anchors], "lengths": sorted({round(len(words) * share) for share in shares}),
+                "places": [pairs.index(anchor) for anchor in anchors], "lengths": sorted({round(len(words) * share) for share in WINDOW_SHARES}),
+                "words": len(words),
             })
-    kind = "array<struct<license: string, pairs: array<string>, anchors: array<string>, places: array<int>, lengths: array<int>>>"
+    kind = "array<struct<license: string, pairs: array<string>, anchors: array<string>, places: array<int>, lengths: array<int>, words: int>>"
     return F.from_json(F.lit(json.dumps(rows)), kind)
 
 
@@ -137,11 +161,12 @@ def _windows(words: Column, templates: Mapping[str, Sequence[str]], min_dice: fl
     def search(pairs: Column) -> Column:
         def compare(template: Column, start: Column, length: Column) -> Column:
             inside = F.array_distinct(F.slice(pairs, start + 1, length - 1))
-            dice = 2.0 * F.size(F.array_intersect(inside, template["pairs"])) / (F.size(inside) + F.size(template["pairs"]))
+            both = F.size(inside) + F.size(template["pairs"])
+            dice = 2.0 * F.size(F.array_intersect(inside, template["pairs"])) / both
             end = F.least(start + length - 1, F.size(pairs))
             return F.struct(
                 (-dice * F.size(template["pairs"])).alias("rank"), (end - start).alias("reach"), template["license"].alias("license"),
-                start.alias("start"), end.alias("end"), dice.alias("dice"),
+                start.alias("start"), end.alias("end"), dice.alias("dice"), (dice - F.when(length < template["words"], 2.0 / both).otherwise(0)).alias("sure"),
             )
 
         def laid(template: Column) -> Column:
@@ -151,12 +176,12 @@ def _windows(words: Column, templates: Mapping[str, Sequence[str]], min_dice: fl
                 F.array_distinct(F.array_compact(starts)),
                 lambda start: F.transform(template["lengths"], lambda length: compare(template, start, length)),
             )
-            return F.filter(F.flatten(tried), lambda one: one["dice"] >= min_dice)
+            return F.filter(F.flatten(tried), lambda one: one["sure"] >= min_dice)
 
         return F.array_sort(F.flatten(F.transform(_known(templates, min_dice), laid)))
 
     pairs = F.transform(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda word, i: F.concat_ws(" ", words[i], word))
-    kind = "array<struct<rank: double, reach: int, license: string, start: int, end: int, dice: double>>"
+    kind = "array<struct<rank: double, reach: int, license: string, start: int, end: int, dice: double, sure: double>>"
     apart = lambda one, other: (one["end"] < other["start"]) | (one["start"] > other["end"])
     keep = lambda kept, one: F.when(F.forall(kept, lambda other: apart(one, other)), F.concat(kept, F.array(one))).otherwise(kept)
     return let(pairs, lambda p: F.aggregate(search(p).cast(kind), F.array().cast(kind), keep))

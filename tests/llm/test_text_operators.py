@@ -1,5 +1,6 @@
 """Text operators against plain versions on small built rows, odd ones included."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -124,8 +125,20 @@ def test_forward_sums_equal_all_segmentations():
         return sum(chances[i] * total(word[len(piece) :]) for piece, i in ids.items() if i is not None)
 
     words = [" abab", " a", " bac", " xyz"]
-    sums = segmenter.forward(segmenter.places(words), chances[:, None])
-    assert np.allclose([sums[i, len(word), 0] for i, word in enumerate(words)], [*map(total, words)])
+    assert np.allclose(segmenter.log_sums(words, chances[:, None])[:, 0], [*map(math.log, map(total, words))])
+
+
+def test_sums_of_long_words_are_rescaled_and_not_cut(monkeypatch):
+    segmenter = langid.Segmenter([" a", "b", "ab", "ababa", "c"])
+    chances = np.random.default_rng(2).dirichlet(np.ones(segmenter.size), 2).T
+    words, weights = [" " + "ab" * 40 + "c", " aba", " " + "b" * 33], np.array([1.0, 2.0, 5.0])
+    found = segmenter.log_sums(words, chances), segmenter.expected(words, weights, chances[:, 0])
+    monkeypatch.setattr(langid, "RESCALED_EVERY", 1000)
+    assert np.allclose(found[0], segmenter.log_sums(words, chances))
+    assert np.allclose(found[1], segmenter.expected(words, weights, chances[:, 0]))
+    monkeypatch.undo()
+    twice = segmenter.log_sums([" " + "b" * 4001, " " + "b" * 8001], chances)
+    assert np.isfinite(twice).all() and np.allclose(twice[1] - twice[0], 4000 * np.log(chances[segmenter.ids["b"]]))
 
 
 def test_languages_of_held_out_texts(spark):
@@ -152,7 +165,7 @@ def test_license_statements(spark):
 
 
 def test_licenses_stated_within_other_text(spark):
-    gpl = licenses.TEMPLATES["GPL"]
+    gpl = [licenses.TEMPLATES["GPL-3.0"][1], licenses.TEMPLATES["GPL"][0]]
     wrapped = gpl[0].replace(" and/or", "\nand/or").replace(" by the", "\nby the").replace(" or (at", "\nor (at")
     rows = [
         (1, "(c) 2024 Example Ltd. Released under the MIT License. All rights reserved."),
@@ -161,17 +174,17 @@ def test_licenses_stated_within_other_text(spark):
         (5, "Note: released under the MIT License. Part two of it is also released under the MIT License, as said."),
     ]
     found = licenses.scan(spark.createDataFrame(rows, DOCS)).collect()
-    assert sorted((row.doc_id, row.license) for row in found) == [(1, "MIT"), (2, "CC-BY-4.0"), (3, "GPL"), (3, "GPL"), (5, "MIT"), (5, "MIT")]
+    assert sorted((row.doc_id, row.license) for row in found) == [(1, "MIT"), (2, "CC-BY-4.0"), (3, "GPL"), (3, "GPL-3.0"), (5, "MIT"), (5, "MIT")]
     assert all(row.passage in rows[row.doc_id - 1][1] for row in found)
 
 
 def test_a_block_is_compared_besides_its_lines(spark):
-    gpl = licenses.TEMPLATES["GPL"][0].replace(" and/or", "\nand/or").replace(" by the", "\nby the").replace(" or (at", "\nor (at")
+    gpl = licenses.TEMPLATES["GPL-3.0"][1].replace(" and/or", "\nand/or").replace(" by the", "\nby the").replace(" or (at", "\nor (at")
     apache = licenses.TEMPLATES["Apache-2.0"][1].replace("; you", ";\nyou").replace(" with the", "\nwith the")
     text = "Released under the MIT License.\n" + gpl
     found = licenses.scan(spark.createDataFrame([(1, text), (2, apache)], DOCS)).collect()
-    assert sorted((row.doc_id, row.license) for row in found) == [(1, "GPL"), (1, "MIT"), (2, "Apache-2.0")]
-    assert [row.passage for row in found if row.license == "GPL"] == [text]
+    assert sorted((row.doc_id, row.license) for row in found) == [(1, "GPL-3.0"), (1, "MIT"), (2, "Apache-2.0")]
+    assert [row.passage for row in found if row.license == "GPL-3.0"] == [text]
 
 
 # Made-up personal data for the tests.
@@ -225,3 +238,55 @@ def test_labels_reach_distant_tokens(link):
         later = [str(10**9 + 7919 * i) for i in range(60)]
     text = f"Paid with {CARD}, then {', then '.join(later)}."
     assert [text[start:end] for kind, start, end, _ in field.spans(text) if kind == "card"] == [CARD, *later]
+
+
+# Headers as they stand at the top of source files, wrapped and with small changes.
+HEADERS = {
+    "LGPL-2.1": """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""",
+    "AGPL-3.0": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as published
+by the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "GPL-2.0": """This file is free software; you can redistribute it and/or modify it
+under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License,
+or (at your option) any later version.""",
+    "GPL-3.0": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+}
+
+
+def test_related_licenses_are_told_apart(spark):
+    rows = [*enumerate(["Intro.\n\n" + header + "\n\nCode." for header in HEADERS.values()]), (9, "She was released under the MIT banner.")]
+    found = licenses.scan(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((row.doc_id, row.license) for row in found) == [*enumerate(HEADERS)]
+
+
+def plain_best(text):
+    """The closest template by Dice coefficient over sets of word bigrams."""
+    pairs = lambda words: set(zip(words, words[1:]))
+    own, best = pairs(licenses.normal_words(text)), (0, None)
+    for name in sorted(licenses.TEMPLATES):
+        for other in map(pairs, map(licenses.normal_words, licenses.TEMPLATES[name])):
+            dice = 2 * len(own & other) / max(1, len(own) + len(other))
+            best = max(best, (dice, name), key=lambda found: found[0])
+    return best if best[0] >= licenses.MIN_DICE else (None, None)
+
+
+def test_best_match_equals_a_comparison_with_every_template(spark):
+    rng, rows = random.Random(4), []
+    for texts in licenses.TEMPLATES.values():
+        for text in texts:
+            words = text.split()
+            for _ in range(3):
+                changed = [rng.choice(["", "other", word]) if rng.random() < 0.12 else word for word in words]
+                rows.append((len(rows), " ".join(filter(None, changed))))
+    found = spark.createDataFrame(rows, DOCS).select("text", licenses.best_match(F.col("text")).alias("found")).collect()
+    for row in found:
+        dice, name = (row.found.dice, row.found.license) if row.found else (None, None)
+        closest = plain_best(row.text)
+        assert name == closest[1] and (dice is None or math.isclose(dice, closest[0])), row.text
