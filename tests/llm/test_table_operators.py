@@ -136,3 +136,21 @@ def test_pipeline_keeps_columns_and_clean_documents(spark):
     assert kept["quality_rules"] == [*range(40), 50, 51]
     assert kept["near_duplicates"] == kept["personal_data"] == [*range(40), 50]
     assert docs.where("n_tokens = size(token_ids) and n_tokens > 0").count() == len(kept["source_mix"])
+
+
+def test_stages_keep_other_columns_and_documents_without_id(spark):
+    """Made-up documents with columns named like the stages' own."""
+    good = "The river carried small boats past the old mill, and people on the bank waved to them until evening came over the quiet valley."
+    schema = "doc_id long, text string, lang string, source string, n_chars long, rejected_by string, _copy int, copy int, component_id long"
+    rows = [(i, good if i % 2 else good.replace("boats", "rafts") + " It was a long day for all of them.", "en", "web", 1, "kept", i, 7, 8) for i in (1, 2, 3)]
+    rows += [(None, good, "en", "web", 1, "kept", 9, 7, 8), (None, None, None, None, None, "kept", 9, 7, 8)]
+    docs = spark.createDataFrame(rows, schema)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        after = stage(spark, docs, "")
+        assert after.columns == docs.columns, name
+        found = after.collect()
+        assert all(row["rejected_by"] == "kept" and (row["copy"], row["component_id"]) == (7, 8) for row in found), name
+        assert sum(row.doc_id is None for row in found) == (1 if name == "quality_rules" else 2), name
+        assert stage(spark, docs.where("doc_id = 99"), "").count() == 0, name
+    assert sorted(row.doc_id or 0 for row in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [0, 0, 1, 2]
+    assert corpus_pipeline.encode_texts(spark, docs.where("doc_id = 99"), "").count() == 0
