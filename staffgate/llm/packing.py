@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator, Mapping, Sequence
 from heapq import heappop, heappush
 from typing import NamedTuple
@@ -44,7 +45,11 @@ class WordCodec(dict):
     stands for the mark; words with other characters go to the tokenizer itself.
     """
 
-    PLAIN = re.compile(r"(?<![^ \n])(?:[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]++[,.]?+(?:[ \n]++|\Z))++")
+    LETTERS = r"[A-Za-zÀ-ÖØ-öø-ÿ]"
+    # Not the apostrophe, which can belong to a word's ending, nor what control strings start with.
+    SIGNS = r"[!-&(-/:;=-@\[-`{-~]"
+    PLAIN = re.compile(rf"(?<![^ \n])(?:(?:{LETTERS}++{SIGNS}*+|{SIGNS}++)(?:[ \n]++|\Z))++")
+    AFTER_LETTER = re.compile(rf"(?<! )(?<!{SIGNS}){SIGNS}")
     END = "\x01"
 
     def __init__(self, path: str):
@@ -73,7 +78,8 @@ class WordCodec(dict):
         for stretch in self.PLAIN.finditer(text):
             if done < stretch.start():
                 parts += map(self.__getitem__, text[done : stretch.start()].replace("\n", " ").split(" "))
-            marked = stretch[0].lower().replace(",", " ,").replace(".", " .").replace("\n", self.END).replace(" ", self.END)
+            spaced = self.AFTER_LETTER.sub(r" \g<0>", stretch[0].lower().replace("\n", " "))
+            marked = spaced.replace(" ", self.END)
             parts.append(_packed(self.plain.encode_ordinary(marked + self.END)))
             done = stretch.end()
         parts += map(self.__getitem__, text[done:].replace("\n", " ").split(" "))
@@ -81,7 +87,7 @@ class WordCodec(dict):
 
 
 def _packed(ids: Sequence[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return array("I", ids).tobytes()
 
 
 def pieces(text: Column, path: str | None = None, capacity: int = CAPACITY, end_token: int = END_TOKEN) -> Column:
@@ -161,6 +167,7 @@ def pack(rows: DataFrame, key: Sequence[str], length: str = "length", capacity:
         return pd.DataFrame({"sequence_id": found[:, 2] + ranks.to_numpy() - found[:, 1], "offset": found[:, 3]})
 
     buckets = F.floor(F.col("of_size") / BUCKET_ROWS) + 1
-    spread = rows.join(sizes, "size").withColumn("bucket", F.pmod("order", buckets))
+    # One row for each of at most ``capacity`` lengths. Joined in any other way, all rows of a length would meet in one task.
+    spread = rows.join(F.broadcast(sizes), "size").withColumn("bucket", F.pmod("order", buckets))
     ranked = with_positions(spread, "size", "bucket", ["order", *[F.col(f"row.`{column}`") for column in key]])
     return ranked.select("row", find("size", "position").alias("place")).select("row.*", "place.*")

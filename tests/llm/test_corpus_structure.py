@@ -130,8 +130,8 @@ ODD_TEXTS = [
 
 def test_token_pieces_equal_the_tokenizer(spark):
     rng = random.Random(2)
-    letters = "aAbB zZ,.'\néÉ́ ß×01-<|>Σ "
-    texts = ODD_TEXTS + ["".join(rng.choices(letters, k=rng.randint(1, 60))) for _ in range(800)]
+    letters = "aAbB zZ$*_@=,.'\néÉ́ ß×01-<|>Σ "
+    texts = ODD_TEXTS + ["".join(rng.choices(letters, k=rng.randint(1, 60))) for _ in range(3000)]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     expected = [[*found.ids, 1] for found in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
     rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
