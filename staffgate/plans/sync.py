@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffgate.functions import credentials
@@ -34,6 +34,7 @@ def plan_user_sync(
     users: DataFrame,
     as_of: dt.datetime = DEFAULT_AS_OF,
     iterations: int = credentials.DEFAULT_ITERATIONS,
+    hashed_password: Column | None = None,
 ) -> DataFrame:
     """Next directory after inserts, updates, then disables, with a ``_change`` tag per row.
 
@@ -41,7 +42,7 @@ def plan_user_sync(
     the roster's fields; a new username that equals an existing one ignoring case, accents
     and trailing spaces updates and reactivates that account instead of inserting; other
     new rows are inserted with a hash of the legacy secret. Disables come last and were
-    chosen from the directory as it was.
+    chosen from the directory as it was. ``hashed_password`` is stored in place of the hash, for callers that hash later.
     """
     changed_rows = changes.where(F.col("action") == "changed")
     new_rows = changes.where(F.col("action") == "new")
@@ -58,8 +59,9 @@ def plan_user_sync(
     ).select("_account_id", "_u.*")
     updated = M.apply_account_updates(users, updates, as_of, disabled_ids=disabled_ids)
     inserted_rows = M.without_account(new_rows, users)
-    secret = credentials.legacy_secret(F.col("username"))
-    inserted = M.new_accounts(inserted_rows, users, credentials.hash_column(secret, iterations), as_of)
+    if hashed_password is None:
+        hashed_password = credentials.hash_column(credentials.legacy_secret(F.col("username")), iterations)
+    inserted = M.new_accounts(inserted_rows, users, hashed_password, as_of)
     return updated.unionByName(inserted)
 
 
@@ -240,11 +242,14 @@ def disable_users(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_A
 def initial_credentials(
     spark: SparkSession, base: str, iterations: int = credentials.DEFAULT_ITERATIONS
 ) -> DataFrame:
-    """Salted hashes of the legacy secret for the accounts a sync would create, verified."""
+    """Salted hashes of the legacy secret for the accounts a sync would create, verified.
+
+    The hashes are written once, so reading the result again gives the same ones.
+    """
     t = Tables(spark, base)
     new = credentials.spread_for_hashing(compare(t).new.select("username"))
     secret = credentials.legacy_secret(F.col("username"))
-    hashed = new.withColumn("hashed_password", credentials.hash_column(secret, iterations))
+    hashed = materialize(new.withColumn("hashed_password", credentials.hash_column(secret, iterations)), "credentials")
     return hashed.withColumn(
         "verifies", credentials.verify_column(secret, F.col("hashed_password"))
     ).select("username", "hashed_password", "verifies")
