@@ -14,6 +14,7 @@ that comes first by name.
 from __future__ import annotations
 
 import base64
+import itertools
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
@@ -190,10 +191,11 @@ def learn(
         return texts.map(words_of)
 
     known = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
-    sizes = known.groupBy("lang").count()
-    share = F.least(F.lit(1.0), documents / F.col("count"))
+    # One number per language, for each of which the model has a column.
+    shares = {lang: min(1.0, documents / count) for lang, count in known.groupBy("lang").count().collect()}
+    share = F.element_at(F.create_map(*map(F.lit, itertools.chain(*shares.items()))), F.col("lang")) if shares else F.lit(0.0)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    sample = known.join(sizes, "lang").where(draw < share)
+    sample = known.where(draw < share)
     counted = sample.select("lang", F.explode(split("text")).alias("word")).groupBy("lang", "word").count()
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     counts: dict[str, Counter] = {}
