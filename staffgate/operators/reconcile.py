@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffgate.functions.text import as_text, clean_tax_id
+from staffgate.functions.text import as_text, clean_tax_id, directory_key
 
 COMPARED = ["full_name", "job", "department", "unit"]
 ROSTER_COLUMNS = ["username", "full_name", "job", "department", "unit", "registration_number", "person_id"]
@@ -269,6 +269,26 @@ def second_accounts(new: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def username_repairs(second: DataFrame, users: DataFrame, roster: DataFrame) -> DataFrame:
+    """``username``, ``user_id`` and ``outcome`` for each row of ``second_accounts``.
+
+    An account can be ``renamed`` if it is the only one of its person, active, wanted by no other new username, and does not
+    bear a name that the roster knows; two new usernames that differ only in case or accents are left for ``review``
+    too, as are all others.
+    """
+    named = second.select("username", F.size("existing_ids").alias("_accounts"), F.explode("existing_ids").alias("id"))
+    wanted = named.groupBy("id").agg(F.count(F.lit(1)).alias("_wanted_by"))
+    alike = second.groupBy(directory_key("username").alias("_key")).agg(F.count(F.lit(1)).alias("_alike"))
+    known = roster.select(directory_key("username").alias("_known")).distinct()
+    accounts = users.where(F.col("is_active")).select("id", F.col("username").alias("_present"))
+    fit = named.where(F.col("_accounts") == 1).join(wanted.where(F.col("_wanted_by") == 1), "id").join(accounts, "id")
+    fit = fit.join(alike.where(F.col("_alike") == 1), directory_key("username") == F.col("_key"), "left_semi")
+    fit = fit.join(known, directory_key("_present") == F.col("_known"), "left_anti")
+    return second.select("username").join(fit.select("username", F.col("id").alias("user_id")), "username", "left").withColumn(
+        "outcome", F.when(F.col("user_id").isNotNull(), F.lit("renamed")).otherwise(F.lit("review"))
+    )
+
+
 def locked_out_staff(users: DataFrame, roster: DataFrame, leaver_names: DataFrame) -> DataFrame:
     """Inactive accounts of people on the roster, and whether a leaver has the same username."""
     inactive = users.where(~F.coalesce("is_active", F.lit(False))).select("id", "username", "updated_at")

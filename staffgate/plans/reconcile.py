@@ -128,7 +128,11 @@ def stale_directory_accounts(spark: SparkSession, base: str) -> DataFrame:
 
 def second_accounts(spark: SparkSession, base: str) -> DataFrame:
     """Accounts tonight's sync would create for people who already have one under another spelling."""
-    cmp = compare(Tables(spark, base))
+    return second_accounts_of(compare(Tables(spark, base)))
+
+
+def second_accounts_of(cmp: Comparison) -> DataFrame:
+    """The second accounts that the next sync of this comparison would create."""
     return C.second_accounts(without_account(cmp.new, cmp.users), cmp.users)
 
 

@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffgate.functions import credentials
+from staffgate.functions.timestamps import ntz
 from staffgate.operators import merge as M
 from staffgate.operators import reconcile as C
 from staffgate.operators import roster as R
 from staffgate.plans.hr import leavers_of
-from staffgate.plans.reconcile import compare, tagged_changes
+from staffgate.plans.reconcile import compare, second_accounts_of, tagged_changes
 from staffgate.rules import DEFAULT_AS_OF, Rules
 from staffgate.runtime import fresh_dir, materialize
 from staffgate.sources.snapshots import SnapshotStore
@@ -239,6 +240,24 @@ def disable_users(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_A
     return M.disable_accounts(t.dir_users, keys, as_of).select("id", "username", "is_active", "updated_at")
 
 
+def repair_usernames(
+    spark: SparkSession, base: str, target: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Give accounts the username the sync looks for, so that it updates them instead of creating second ones.
+
+    Writes the next directory; accounts that are not renamed stay as they are.
+    """
+    cmp = compare(Tables(spark, base))
+    repairs = materialize(C.username_repairs(second_accounts_of(cmp), cmp.users, cmp.roster), "repairs")
+    renamed = repairs.where(F.col("outcome") == "renamed").select(F.col("user_id").alias("id"), F.col("username").alias("_renamed"))
+    is_renamed = F.col("_renamed").isNotNull()
+    after = cmp.users.join(renamed, "id", "left").withColumns({
+        "username": F.coalesce("_renamed", "username"), "updated_at": F.when(is_renamed, ntz(as_of)).otherwise(F.col("updated_at")),
+    })
+    SnapshotStore(spark, target or fresh_dir(spark, "directory")).commit(after.select(*cmp.users.columns))
+    return repairs
+
+
 def initial_credentials(
     spark: SparkSession, base: str, iterations: int = credentials.DEFAULT_ITERATIONS
 ) -> DataFrame:
