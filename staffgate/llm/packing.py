@@ -34,7 +34,6 @@ CAPACITY = 2048
 END_TOKEN = 1
 REMEMBERED_WORDS = 100_000
 GROUP = 200
-BUCKET_ROWS = 10_000
 
 
 class WordCodec(dict):
@@ -166,7 +165,8 @@ def pack(rows: DataFrame, key: Sequence[str], length: str = "length", capacity:
         found = placements[np.searchsorted(starts, (lengths.to_numpy() << 48) + ranks.to_numpy(), "right") - 1]
         return pd.DataFrame({"sequence_id": found[:, 2] + ranks.to_numpy() - found[:, 1], "offset": found[:, 3]})
 
-    buckets = F.floor(F.col("of_size") / BUCKET_ROWS) + 1
+    # Neither the buckets of a length nor the rows of a bucket grow faster than the square root of its rows.
+    buckets = F.floor(F.sqrt("of_size") / 8) + 1
     # One row for each of at most ``capacity`` lengths. Joined in any other way, all rows of a length would meet in one task.
     spread = rows.join(F.broadcast(sizes), "size").withColumn("bucket", F.pmod("order", buckets))
     ranked = with_positions(spread, "size", "bucket", ["order", *[F.col(f"row.`{column}`") for column in key]])

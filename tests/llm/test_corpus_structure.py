@@ -141,8 +141,7 @@ def test_token_pieces_equal_the_tokenizer(spark):
         assert all(piece.length == len(piece.ids) // 4 <= 512 for piece in pieces)
 
 
-def test_packed_sequences_are_full_and_gapless(spark, monkeypatch):
-    monkeypatch.setattr(packing, "BUCKET_ROWS", 50)
+def test_packed_sequences_are_full_and_gapless(spark):
     rng = random.Random(3)
     lengths = [rng.choice([100, 8, rng.randint(1, 100), rng.randint(1, 9)]) for _ in range(2000)]
     rows = spark.createDataFrame([(at % 1900, length, "kept") for at, length in enumerate(lengths)], "id long, length long, offset string")
