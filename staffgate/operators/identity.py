@@ -17,7 +17,7 @@ from staffgate.functions import credentials
 from staffgate.functions.ids import assign_ids
 from staffgate.functions.text import directory_key
 from staffgate.functions.tokens import is_object, is_type
-from staffgate.operators.directory import USER_COLUMNS, active, name_matches, search_term
+from staffgate.operators.directory import USER_COLUMNS, active, name_counts, search_term
 from staffgate.operators.requests import field, field_variant
 from staffgate.runtime import materialize
 
@@ -72,9 +72,7 @@ def resolve_identities(identities: DataFrame, users: DataFrame) -> DataFrame:
         F.min("id").alias("_email_id"), F.count(F.lit(1)).alias("_email_n")
     )
     terms = ids.select(F.col("_term").alias("term")).where(F.col("term").isNotNull()).distinct()
-    by_name = name_matches(terms, users).groupBy("term").agg(
-        F.min("id").alias("_name_id"), F.count(F.lit(1)).alias("_name_n")
-    )
+    by_name = name_counts(terms, users).select("term", F.col("id").alias("_name_id"), F.col("accounts").alias("_name_n"))
     j = (
         ids.join(by_oid, ids["oid"] == by_oid["_oid"], "left")
         .join(by_email, directory_key(ids["email"]) == by_email["_ek"], "left")

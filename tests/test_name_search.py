@@ -53,3 +53,12 @@ def test_only_names_that_hold_the_term_are_looked_at(spark):
     users = spark.createDataFrame([account(n, name, None, None) for n, name in enumerate(names)], DIR_USERS)
     terms = spark.createDataFrame([(name[:12],) for name in names], "term string").distinct()
     assert D.name_hits(terms, D.named_accounts(users, "id")).count() == len(names)
+
+
+def test_counts_of_matching_accounts(spark, people):
+    terms, users = spark.createDataFrame([(t,) for t in TERMS], "term string"), spark.createDataFrame(people + people[:2], DIR_USERS)
+    ids = {}
+    for term, number in expected(people):
+        ids.setdefault(term, []).append(number)
+    found = {row.term: (row.id, row.accounts) for row in D.name_counts(terms, users).collect()}
+    assert found == {term: (min(numbers), len(numbers)) for term, numbers in ids.items()}
