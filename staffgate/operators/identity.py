@@ -104,6 +104,8 @@ def provision(
     taken (``username_taken``). In one batch only the lowest ``seq`` per object id or new
     username writes; later ones are ``duplicate``.
     """
+    # Read by several joins below, each of which would match all identities anew.
+    resolved = materialize(resolved, "resolved")
     new_username = F.coalesce(
         F.when(F.length("preferred_username") > 0, F.col("preferred_username")), F.col("email")
     )
