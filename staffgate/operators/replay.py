@@ -169,16 +169,25 @@ class Replay:
 
     def _settle(self) -> DataFrame:
         asked = self.requests.where("not fixed")
-        keys = asked.select(F.col("cookie_refresh").alias("token")).distinct()
-        held = materialize(L.first_rows_by_token(self.tokens, keys), "replay-held")
-        minted = self.minted.join(keys, "token", "left_semi")
+        # Token strings are long and every pass shuffles them, so each is known by the first request that presents it.
+        keys = materialize(asked.groupBy(F.col("cookie_refresh").alias("token")).agg(F.min("seq").alias("number")).where("token is not null"), "replay-tokens")
+        numbered = lambda rows, label: materialize(rows.join(keys, "token").drop("token").withColumnRenamed("number", "token"), label)
+        held = numbered(L.first_rows_by_token(self.tokens, keys), "replay-held")
+        minted = numbered(self.minted.select("token", "at_us", "seq", "user_id", "expires_at"), "replay-minted-numbers")
+        beside = asked.where("cookie_access <> cookie_refresh").select(F.col("cookie_access").alias("token"), "at_us", "seq")
+        beside = numbered(beside, "replay-beside")
+        questions = asked.select(
+            F.col("cookie_refresh").alias("token"), "at_us", "seq", F.lit(ASKED).alias("step"), "user_id", "is_active",
+            (F.col("kind") == "logout").alias("is_logout"),
+        )
+        questions = numbered(questions, "replay-questions")
         several = minted.groupBy("token").count().where("count > 1").select("token")
         outcomes = self.requests.select("seq", "at_us", F.lit("accepted").alias("outcome"), F.lit(None).cast("long").alias("owner"))
-        step = lambda before: self._judged(self._histories(asked, keys, held, minted, several, before))
+        step = lambda before: self._judged(self._histories(questions, beside, held, minted, several, before))
         return until_stable(step, outcomes, ["seq", "outcome", "owner"], "replay-outcomes")
 
     def _histories(
-        self, asked: DataFrame, keys: DataFrame, held: DataFrame, minted: DataFrame, several: DataFrame, before: DataFrame,
+        self, questions: DataFrame, beside: DataFrame, held: DataFrame, minted: DataFrame, several: DataFrame, before: DataFrame,
     ) -> DataFrame:
         """What happens to every presented token. What depends on other tokens is taken from the outcomes ``before``."""
         accepted, breaches = before.where("outcome = 'accepted'"), breaches_of(before)
@@ -191,13 +200,7 @@ class Replay:
         mints = minted.select("token", "at_us", "seq", F.lit(MINTED).alias("step"), F.col("user_id").alias("owner"), expires)
         unsure = mints.join(several, "token", "left_semi").join(accepted.select("seq"), "seq", "left_semi")
         mints = next_breach(mints.join(several, "token", "left_anti").unionByName(unsure), breaches)
-        beside = asked.where("cookie_access <> cookie_refresh").join(accepted.select("seq"), "seq", "left_semi").select(
-            F.col("cookie_access").alias("token"), "at_us", "seq", F.lit(REVOKED).alias("step"),
-        ).join(keys, "token", "left_semi")
-        questions = asked.select(
-            F.col("cookie_refresh").alias("token"), "at_us", "seq", F.lit(ASKED).alias("step"), "user_id", "is_active",
-            (F.col("kind") == "logout").alias("is_logout"),
-        )
+        beside = beside.join(accepted.select("seq"), "seq", "left_semi").withColumn("step", F.lit(REVOKED))
         events = rows
         for more in (mints, beside, questions):
             events = events.unionByName(more, allowMissingColumns=True)
