@@ -62,3 +62,12 @@ def test_counts_of_matching_accounts(spark, people):
         ids.setdefault(term, []).append(number)
     found = {row.term: (row.id, row.accounts) for row in D.name_counts(terms, users).collect()}
     assert found == {term: (min(numbers), len(numbers)) for term, numbers in ids.items()}
+
+
+def test_pieces_that_are_no_term_are_dropped_where_they_arise(spark):
+    """A name has hundreds of pieces as long as some term; only the terms among them go on."""
+    names = [f"Ana Lima {a}{b}{a} {b}{a}{b}" for a, b in itertools.product("pqrs", repeat=2)]
+    users = spark.createDataFrame([account(n, name, name[:8], name[9:]) for n, name in enumerate(names)], DIR_USERS)
+    terms = D.folded_terms(spark.createDataFrame([(name[k // 4 :],) for k, name in enumerate(names)], "term string"))
+    found = D.name_pieces(D.named_accounts(users, "id"), terms, "id").collect()
+    assert sorted((row.id, row._folded) for row in found) == [(k, name[k // 4 :].lower()) for k, name in enumerate(names)]
