@@ -263,6 +263,7 @@ class Replay:
         held = L.first_rows_by_token(self.tokens, keys).join(first, "user_id", "left").select(
             "token", start.alias("since"), F.when(F.col("revoked"), start).otherwise(F.col("breach")).alias("until"),
         )
+        held = materialize(held, "replay-known")
         minted = self._appended().join(keys, "token", "left_semi").groupBy("token").agg(F.min(F.struct("since", "breach")).alias("row"))
         minted = minted.join(held, "token", "left_anti").select("token", "row.since", F.col("row.breach").alias("until"))
         rows = held.unionByName(minted)
@@ -280,5 +281,6 @@ def forked_sessions(tokens: DataFrame) -> DataFrame:
     forks = links.join(parents, "token", "left").groupBy("parent_token").agg(
         F.count("*").alias("branches"), F.count("rotated").alias("continued"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"),
     ).where("branches > 1").withColumnRenamed("parent_token", "token")
+    forks = materialize(forks, "forks")
     owners = L.first_rows_by_token(tokens, forks, ["id", "user_id"]).select("token", "user_id")
     return forks.join(owners, "token", "left").select("token", "user_id", "branches", "continued", "first_at", "last_at")
