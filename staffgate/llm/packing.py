@@ -7,7 +7,7 @@ entry with a count, so planning takes the same work for any number of documents.
 rank among pieces of the same length.
 
 NULL and empty texts are a single end token. Repeated rows are packed one by one. An empty table gives an empty result.
-Very long texts are encoded word by word; only their ids are held at once.
+Texts are encoded some millions of characters at a time, a longer text by itself.
 """
 
 from __future__ import annotations
@@ -15,13 +15,15 @@ from __future__ import annotations
 import os
 import re
 import struct
-from array import array
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from heapq import heappop, heappush
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +35,9 @@ from staffgate.runtime import materialize
 CAPACITY = 2048
 END_TOKEN = 1
 REMEMBERED_WORDS = 100_000
+# More characters at once have fewer distinct words for their length, but take more memory.
+CHARACTERS_AT_ONCE = 1 << 24
+WORDS_AT_ONCE = 1 << 20
 GROUP = 200
 
 
@@ -40,16 +45,17 @@ class WordCodec(dict):
     """Ids of texts as little-endian 32-bit numbers, and of the odd words met so far.
 
     For tokenizers that lower-case texts, drop blanks, part letters from other characters and mark the last piece of a word
-    by ``</w>``. Stretches of plain words go to a faster encoder with the same vocabulary, in which a control character
-    stands for the mark; words with other characters go to the tokenizer itself.
+    by ``</w>``. Texts repeat most of their words, so each distinct word of the given texts is encoded once. Plain words go to
+    a faster encoder with the same vocabulary, in which control characters stand for the mark and for the next word; words with
+    other characters go to the tokenizer itself.
     """
 
-    LETTERS = r"[A-Za-zÀ-ÖØ-öø-ÿ]"
+    LETTER = r"[A-Za-zÀ-ÖØ-öø-ÿ]"
     # Not the apostrophe, which can belong to a word's ending, nor what control strings start with.
-    SIGNS = r"[!-&(-/:;=-@\[-`{-~]"
-    PLAIN = re.compile(rf"(?<![^ \n])(?:(?:{LETTERS}++{SIGNS}*+|{SIGNS}++)(?:[ \n]++|\Z))++")
-    AFTER_LETTER = re.compile(rf"(?<! )(?<!{SIGNS}){SIGNS}")
-    END = "\x01"
+    SIGN = r"[!-&(-/:;=-@\[-`{-~]"
+    PLAIN = rf"^(?:{LETTER}+{SIGN}*|{SIGN}+) $"
+    AFTER_LETTER = re.compile(rf"(?<={LETTER}){SIGN}")
+    END, NEXT = "\x01", "\x02"
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -64,29 +70,65 @@ class WordCodec(dict):
             letters = piece.removesuffix("</w>")
             if all(letter in byte_of for letter in letters):
                 ranks[bytes(map(byte_of.get, letters)) + self.END.encode() * (letters != piece)] = rank
-        self.plain = tiktoken.Encoding("words", pat_str=f"[^{self.END}]+{self.END}", mergeable_ranks=ranks, special_tokens={})
+        self.next_word = ranks.setdefault(self.NEXT.encode(), max(ranks.values()) + 1)
+        pattern = f"[^{self.END}{self.NEXT}]+{self.END}|{self.NEXT}"
+        self.plain = tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, word: str) -> np.ndarray:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        self[word] = packed = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        return packed
-
-    def encode(self, text: str) -> bytes:
-        parts, done = [], 0
-        for stretch in self.PLAIN.finditer(text):
-            if done < stretch.start():
-                parts += map(self.__getitem__, text[done : stretch.start()].replace("\n", " ").split(" "))
-            spaced = self.AFTER_LETTER.sub(r" \g<0>", stretch[0].lower().replace("\n", " "))
-            marked = spaced.replace(" ", self.END)
-            parts.append(_packed(self.plain.encode_ordinary(marked + self.END)))
-            done = stretch.end()
-        parts += map(self.__getitem__, text[done:].replace("\n", " ").split(" "))
-        return b"".join(parts)
-
-
-def _packed(ids: Sequence[int]) -> bytes:
-    return array("I", ids).tobytes()
+        self[word] = ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4")
+        return ids
+
+    def encode(self, texts: Sequence[str]) -> Iterator[bytes]:
+        """The ids of each text, in order."""
+        # A blank closes every word, also the last one of a text.
+        joined = " ".join([*texts, ""]).encode().replace(b"\n", b" ")
+        bounds = np.append(0, np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" ")) + 1)
+        words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(joined)).dictionary_encode()
+        ids, starts, lengths = self._encode_distinct(words.dictionary)
+        numbers, begin = words.indices.to_numpy(), 0
+        for text in texts:
+            end = begin + text.count(" ") + text.count("\n") + 1
+            parts = []
+            for at in range(begin, end, WORDS_AT_ONCE):
+                part = numbers[at : min(at + WORDS_AT_ONCE, end)]
+                sizes = lengths[part]
+                places = np.repeat(starts[part] - np.cumsum(sizes) + sizes, sizes)
+                parts.append(ids[places + np.arange(len(places))].tobytes())
+            yield b"".join(parts)
+            begin = end
+
+    def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words in one array, and where each word's ids start in it and how many they are."""
+        is_plain = pc.match_substring_regex(words, self.PLAIN)
+        plain = "".join(words.filter(is_plain).to_numpy(zero_copy_only=False)).lower()
+        marked = self.AFTER_LETTER.sub(rf"{self.END}\g<0>", plain).replace(" ", self.END + self.NEXT)
+        ids = np.array(self.plain.encode_ordinary(marked), "<u4")
+        ends = np.flatnonzero(ids == self.next_word)
+        odd = [self[word[:-1]] for word in words.filter(pc.invert(is_plain)).to_numpy(zero_copy_only=False)]
+        odd_sizes = np.array([len(found) for found in odd], np.int64)
+
+        chosen = is_plain.to_numpy(zero_copy_only=False)
+        starts, lengths = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        starts[chosen] = np.append(0, ends + 1)[:-1]
+        lengths[chosen] = ends - starts[chosen]
+        starts[~chosen] = len(ids) + np.cumsum(odd_sizes) - odd_sizes
+        lengths[~chosen] = odd_sizes
+        return np.concatenate([ids, *odd]), starts, lengths
+
+
+def _portions(texts: Iterable[str | None], characters: int = CHARACTERS_AT_ONCE) -> Iterator[list[str]]:
+    """Consecutive texts, NULL as empty, in lists that end once they hold so many characters."""
+    portion, held = [], 0
+    for text in texts:
+        portion.append(text or "")
+        held += len(portion[-1])
+        if held >= characters:
+            yield portion
+            portion, held = [], 0
+    if portion:
+        yield portion
 
 
 def pieces(text: Column, path: str | None = None, capacity: int = CAPACITY, end_token: int = END_TOKEN) -> Column:
@@ -96,17 +138,18 @@ def pieces(text: Column, path: str | None = None, capacity: int = CAPACITY, end_
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
+    def cut_ids(ids: bytes) -> list[dict]:
+        parts = ((at // 4, ids[at : at + 4 * capacity]) for at in range(0, len(ids), 4 * capacity))
+        return [{"start": start, "length": len(part) // 4, "ids": part} for start, part in parts]
+
     @F.pandas_udf("array<struct<start: long, length: long, ids: binary>>")
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec, end = WordCodec(path), struct.pack("<I", end_token)
         for texts in batches:
-            for at in range(0, len(texts), GROUP):
-                encoded = (codec.encode(text or "") + end for text in texts.iloc[at : at + GROUP])
-                yield pd.Series([
-                    [{"start": at // 4, "length": len(ids[at : at + 4 * capacity]) // 4, "ids": ids[at : at + 4 * capacity]}
-                     for at in range(0, len(ids), 4 * capacity)]
-                    for ids in encoded
-                ], dtype=object)
+            for portion in _portions(texts):
+                encoded = codec.encode(portion)
+                while group := [cut_ids(ids + end) for ids in islice(encoded, GROUP)]:
+                    yield pd.Series(group, dtype=object)
 
     return cut(text)
 

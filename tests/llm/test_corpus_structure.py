@@ -141,6 +141,17 @@ def test_token_pieces_equal_the_tokenizer(spark):
         assert all(piece.length == len(piece.ids) // 4 <= 512 for piece in pieces)
 
 
+def test_repeated_words_are_encoded_once(monkeypatch):
+    codec = packing.WordCodec(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded, encode = [], codec.plain.encode_ordinary
+    monkeypatch.setattr(codec.plain, "encode_ordinary", lambda text: encoded.append(text) or encode(text))
+    texts = ["tree house, tree", "house,\ntree 2nd", ""] * 50
+    ids = [*codec.encode(texts)]
+    assert "".join(encoded).count("tree") == "".join(encoded).count("house") == 1
+    expected = codec.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(found, "<u4").tolist() for found in ids] == [found.ids for found in expected]
+
+
 def test_packed_sequences_are_full_and_gapless(spark):
     rng = random.Random(3)
     lengths = [rng.choice([100, 8, rng.randint(1, 100), rng.randint(1, 9)]) for _ in range(2000)]
