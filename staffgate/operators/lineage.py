@@ -6,9 +6,10 @@ unsettled row replaces its pointer by its target's pointer (doubling the
 distance covered) or, when the target is settled, takes the target's root.
 After round k every row within 2^k links of its root is settled, so a round
 that settles nothing proves the remaining rows never reach a root: they sit
-on, or lead into, a cycle, and keep a NULL root. Each round is two joins on
-ids, and its result is checkpointed to the shared folder so the plan stays
-short and a lost executor recomputes at most one round.
+on, or lead into, a cycle, and keep a NULL root. Each round is one join on
+ids. Only the rows it moved are checkpointed to the shared folder: settled
+rows stay where they were written, the plan stays short, and a lost executor
+recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -23,14 +24,14 @@ from staffgate.runtime import work_dir
 
 
 def parent_links(tokens: DataFrame, refresh: DataFrame) -> DataFrame:
-    """``id`` and ``parent_id`` of every row of ``tokens``; NULL, '' or unknown parent tokens make a root.
+    """``tokens`` with ``parent_id`` in place of ``parent_token``; NULL, '' or unknown parent tokens make a root.
 
     Rows that name no parent are set aside, since their equal keys would all meet in one task.
     """
     parents = refresh.groupBy(F.col("token").alias("parent_token")).agg(F.min("id").alias("parent_id"))
     named = F.coalesce(F.col("parent_token") != "", F.lit(False))
-    linked = tokens.where(named).select("id", "parent_token").join(parents, "parent_token", "left").select("id", "parent_id")
-    return linked.unionByName(tokens.where(~named).select("id", F.lit(None).cast("long").alias("parent_id")))
+    linked = tokens.where(named).join(parents, "parent_token", "left").drop("parent_token")
+    return linked.unionByName(tokens.where(~named).drop("parent_token").withColumn("parent_id", F.lit(None).cast("long")))
 
 
 def session_roots(tokens: DataFrame) -> DataFrame:
@@ -41,34 +42,29 @@ def session_roots(tokens: DataFrame) -> DataFrame:
     """
     work_dir(tokens.sparkSession)
     is_refresh = F.coalesce(F.col("type") == "refresh", F.lit(False))
-    refresh, others = tokens.where(is_refresh), tokens.where(~is_refresh)
-    state = parent_links(refresh, refresh).select(
-        "id",
-        F.col("parent_id").alias("anc"),
-        F.when(F.col("parent_id").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("d"),
-        F.when(F.col("parent_id").isNull(), F.col("id")).alias("root"),
-    ).checkpoint()
-    settled, before = state.where(F.col("root").isNotNull()).count(), None
-    while settled != before:
-        target = state.select(
-            F.col("id").alias("_tid"), F.col("anc").alias("_tanc"), F.col("d").alias("_td"), F.col("root").alias("_troot")
-        )
-        done = state.where(F.col("root").isNotNull())
-        moving = state.where(F.col("root").isNull()).join(target, F.col("anc") == F.col("_tid"), "left")
-        moved = moving.select(
-            "id",
-            F.when(F.col("_troot").isNull(), F.col("_tanc")).alias("anc"),
-            (F.col("d") + F.col("_td")).alias("d"),
-            F.col("_troot").alias("root"),
-        )
-        state = done.unionByName(moved).checkpoint()
-        before, settled = settled, state.where(F.col("root").isNotNull()).count()
-    found = state.select("id", F.col("root").alias("root_id"), F.when(F.col("root").isNotNull(), F.col("d")).cast("int").alias("depth"))
-    links = parent_links(others, refresh)
-    parents = found.select(F.col("id").alias("parent_id"), "root_id", F.col("depth") + 1)
-    attached = links.where("parent_id is not null").join(parents.toDF("parent_id", "root_id", "depth"), "parent_id")
-    alone = links.where("parent_id is null").select("id", F.col("id").alias("root_id"), F.lit(0).alias("depth"))
-    return found.unionByName(attached.select("id", "root_id", "depth")).unionByName(alone)
+    rows = tokens.select("id", "parent_token", is_refresh.alias("is_refresh"))
+    links = parent_links(rows, tokens.where(is_refresh)).checkpoint()
+    alone = links.where("parent_id is null").select("id", F.col("id").alias("root_id"), F.lit(0).alias("depth"), "is_refresh")
+    linked = links.where("parent_id is not null")
+    none = F.lit(None).cast("long")
+
+    settled = alone.where("is_refresh").drop("is_refresh")
+    moving = linked.where("is_refresh").select("id", F.col("parent_id").alias("anc"), F.lit(1).alias("depth"))
+    found = left = True
+    while found and left:
+        # A target has a root or, while it is moving itself, a pointer to go on from.
+        targets = settled.withColumn("next", none).unionByName(moving.withColumnRenamed("anc", "next").withColumn("root_id", none))
+        moved = moving.join(targets.withColumnsRenamed({"id": "anc", "depth": "further"}), "anc").select(
+            "id", F.col("next").alias("anc"), "root_id", (F.col("depth") + F.col("further")).alias("depth")
+        ).checkpoint()
+        settled = settled.unionByName(moved.where("root_id is not null").drop("anc"))
+        moving = moved.where("root_id is null").drop("root_id")
+        found, left = moved.agg(F.count("root_id"), F.count_if(F.col("root_id").isNull())).first()
+
+    roots = settled.unionByName(moving.select("id", none.alias("root_id"), F.lit(None).cast("int").alias("depth")))
+    parents = roots.select(F.col("id").alias("parent_id"), "root_id", (F.col("depth") + 1).alias("depth"))
+    attached = linked.where("not is_refresh").join(parents, "parent_id").select("id", "root_id", "depth")
+    return roots.unionByName(attached).unionByName(alone.where("not is_refresh").drop("is_refresh"))
 
 
 def session_summary(tokens: DataFrame, roots: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -96,8 +92,12 @@ def session_summary(tokens: DataFrame, roots: DataFrame, as_of: dt.datetime) ->
 
 
 def ended_sessions(tokens: DataFrame, roots: DataFrame, before: dt.datetime) -> DataFrame:
-    """``id, root_id, ended_at`` of every row of the sessions whose tokens all expired before ``before``."""
-    rows = tokens.select("id", "expires_at").join(roots.where(F.col("root_id").isNotNull()).select("id", "root_id"), "id")
+    """``id, root_id, ended_at`` of every row of the sessions whose tokens all expired before ``before``.
+
+    The rows are needed twice, to judge the sessions and to list the ended ones, and are checkpointed in between.
+    """
+    work_dir(tokens.sparkSession)
+    rows = tokens.select("id", "expires_at").join(roots.where(F.col("root_id").isNotNull()).select("id", "root_id"), "id").checkpoint()
     expired = F.every(F.coalesce(F.col("expires_at") < ntz(before), F.lit(False)))
     sessions = rows.groupBy("root_id").agg(F.max("expires_at").alias("ended_at"), expired.alias("_expired"))
     return rows.join(sessions.where("_expired"), "root_id").select("id", "root_id", "ended_at")
