op2_similar_vectors: compare vectors in bulk while most are still candidates

Symptom: The vector search spent most of its time copying columns of candidate pairs one pair at a time.
Evidence: 86% of a profiled search was in the pairwise distance step. 61% of the pairs were still candidates after 48 of 65 columns and 45% after 64, and picking out their columns took about ten times as long as a matrix product over all pairs.
Fix: A block of columns is added by one matrix product while more than a tenth of the pairs remain; the few left after that are followed pair by pair as before. The tests that abandon candidates are unchanged.
Effect: at 0.6 GB of input CPU 265 -> 227 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 10727 -> 3113 s, shuffle 10.80 -> 10.80 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.77 GB, longest task 155 -> 52 s, peak JVM execution memory of a task 357 -> 357 MB; with hot keys, at 0.6 GB of input CPU 219 -> 194 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -33,6 +33,8 @@ CONFIDENCE = 2.1
 SHARD_ROWS, QUERY_ROWS = 60_000, 1000
 FIRST_LOOK = 1000
 PAIRS = 1 << 17
+# Picking out a pair's columns takes about ten times as long as its part of a matrix product.
+PICKED_SHARE = 0.1
 PROBED_SHARE = 0.85
 SEED = 5
 
@@ -64,17 +66,24 @@ class Space:
 
 
 def near_pairs(asked: np.ndarray, turned: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows of ``asked`` and ``turned`` that may be within the query's limit, the others abandoned early."""
+    """Pairs of rows of ``asked`` and ``turned`` that may be within the query's limit, the others abandoned early.
+
+    While many pairs remain, one matrix product adds a block of columns for all of them, which costs less than picking
+    out each pair's columns. The few that remain are followed one by one.
+    """
     width = turned.shape[1]
 
     def bound(seen: int) -> np.ndarray:
         slack = 1 if seen == width else (1 + CONFIDENCE / math.sqrt(seen)) ** 2
         return limits * slack * seen / width
 
-    seen = min(BLOCK, width)
-    one, other = asked[:, :seen], turned[:, :seen]
-    partial = (one**2).sum(1)[:, None] + (other**2).sum(1) - 2 * one @ other.T
-    queries, rows = np.nonzero(partial <= bound(seen)[:, None])
+    seen, near, partial = 0, np.ones((len(asked), len(turned)), bool), np.zeros((len(asked), len(turned)))
+    while seen < width and near.mean() > PICKED_SHARE:
+        at, seen = seen, min(seen + BLOCK, width)
+        one, other = asked[:, at:seen], turned[:, at:seen]
+        partial += (one**2).sum(1)[:, None] + (other**2).sum(1) - 2 * one @ other.T
+        near &= partial <= bound(seen)[:, None]
+    queries, rows = np.nonzero(near)
     partial = partial[queries, rows]
     while seen < width:
         at, seen = seen, min(seen + BLOCK, width)

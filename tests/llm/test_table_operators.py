@@ -122,6 +122,20 @@ def test_neighbours_are_found_and_ranked(spark):
     assert ann.nearest_neighbours(table.where("vec_id = 2020"), F.lit(True)).count() == 0
 
 
+def test_candidates_are_abandoned_alike_in_bulk_and_one_by_one(monkeypatch):
+    rng = np.random.default_rng(2)
+    asked, rows = rng.normal(size=(30, 41)), rng.normal(size=(200, 41))
+    rows[:40] = asked[0] + rng.normal(size=(40, 41)) / 50
+    distances = ((asked[:, None] - rows) ** 2).cumsum(2)
+    for limit in (np.inf, 60.0, 1.0, 0.0):
+        limits = np.full(30, limit)
+        slack = {seen: (1 + ann.CONFIDENCE / seen**0.5) ** 2 * seen / 41 for seen in (16, 32)} | {41: 1}
+        expected = np.argwhere(np.all([distances[:, :, seen - 1] <= limit * share for seen, share in slack.items()], axis=0))
+        for share in (0, 0.1, 1):
+            monkeypatch.setattr(ann, "PICKED_SHARE", share)
+            assert np.array_equal(np.column_stack(ann.near_pairs(asked, rows, limits)), expected)
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark):
     rng = random.Random(3)
     words = [a + b for a in ("ka", "lo", "mi", "tu", "re", "so") for b in ("ren", "dal", "vik", "nos", "pet")]
