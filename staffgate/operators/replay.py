@@ -181,15 +181,21 @@ class Replay:
             (F.col("kind") == "logout").alias("is_logout"),
         )
         questions = numbered(questions, "replay-questions")
+        # Which tokens several requests minted is the same in every pass.
         several = minted.groupBy("token").count().where("count > 1").select("token")
+        once = materialize(minted.join(several, "token", "left_anti"), "replay-minted-once")
+        several = materialize(minted.join(several, "token", "left_semi"), "replay-minted-again")
         outcomes = self.requests.select("seq", "at_us", F.lit("accepted").alias("outcome"), F.lit(None).cast("long").alias("owner"))
-        step = lambda before: self._judged(self._histories(questions, beside, held, minted, several, before))
+        step = lambda before: self._judged(self._histories(questions, beside, held, once, several, before))
         return until_stable(step, outcomes, ["seq", "outcome", "owner"], "replay-outcomes")
 
     def _histories(
-        self, questions: DataFrame, beside: DataFrame, held: DataFrame, minted: DataFrame, several: DataFrame, before: DataFrame,
+        self, questions: DataFrame, beside: DataFrame, held: DataFrame, once: DataFrame, several: DataFrame, before: DataFrame,
     ) -> DataFrame:
-        """What happens to every presented token. What depends on other tokens is taken from the outcomes ``before``."""
+        """What happens to every presented token. What depends on other tokens is taken from the outcomes ``before``.
+
+        Mints of tokens that only one request mints (``once``) always count here, those of tokens with ``several`` if accepted.
+        """
         accepted, breaches = before.where("outcome = 'accepted'"), breaches_of(before)
         expires = micros(F.col("expires_at")).alias("expires_us")
         first = breaches.groupBy("owner").agg(F.min(F.struct("at_us", "seq")).alias("breach"))
@@ -197,9 +203,9 @@ class Replay:
             "token", F.lit(-1).alias("at_us"), F.lit(-1).alias("seq"), F.lit(HELD).alias("step"), F.col("user_id").alias("owner"),
             expires, "revoked", micros(F.col("consumed_at")).alias("consumed_us"),
         ).join(first, "owner", "left")
-        mints = minted.select("token", "at_us", "seq", F.lit(MINTED).alias("step"), F.col("user_id").alias("owner"), expires)
-        unsure = mints.join(several, "token", "left_semi").join(accepted.select("seq"), "seq", "left_semi")
-        mints = next_breach(mints.join(several, "token", "left_anti").unionByName(unsure), breaches)
+        mints = once.unionByName(several.join(accepted.select("seq"), "seq", "left_semi"))
+        mints = mints.select("token", "at_us", "seq", F.lit(MINTED).alias("step"), F.col("user_id").alias("owner"), expires)
+        mints = next_breach(mints, breaches)
         beside = beside.join(accepted.select("seq"), "seq", "left_semi").withColumn("step", F.lit(REVOKED))
         events = rows
         for more in (mints, beside, questions):
@@ -215,7 +221,10 @@ class Replay:
         )
         judged = materialize(judged, "replay-judged")
         alive = F.when(F.col("outcome") != "accepted", False).when(F.col("source").isNull(), True)
-        minting = _succeeded(judged.where("kind <> 'logout'").select("seq", "source", alive.alias("alive")))
+        # Nothing depends on the last request of a session, so only requests whose tokens were presented are followed.
+        sources = judged.where("source is not null").select(F.col("source").alias("seq")).distinct()
+        minting = judged.where("kind <> 'logout'").select("seq", "source", alive.alias("alive")).join(sources, "seq", "left_semi")
+        minting = _succeeded(minting)
         held = judged.join(minting.select(F.col("seq").alias("source"), "alive"), "source", "left")
         known = F.coalesce("alive", F.lit(True))
         return held.select(

@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from staffgate.operators import replay as replay_module
 from staffgate.operators.replay import Replay, forked_sessions
 from staffgate.sources.schemas import API_REQUESTS, AUTH_TOKENS, DIR_USERS
 
@@ -155,6 +156,27 @@ def test_one_long_chain_needs_few_rounds(spark):
     assert found == ["accepted"] * 39 + ["owner_mismatch"] + ["not_found"] * 20
 
 
+def test_only_requests_that_others_depend_on_are_followed(spark, monkeypatch):
+    """Two made-up sessions, whose last rotations nobody went on from; one request was logged twice."""
+    followed = []
+
+    def succeeded(nodes, follow=replay_module._succeeded):
+        followed.append(sorted(row.seq for row in nodes.collect()))
+        return follow(nodes)
+
+    monkeypatch.setattr(replay_module, "_succeeded", succeeded)
+    steps = [(1, "login", None, "x1"), (2, "refresh", "x1", "x2"), (3, "refresh", "x2", "x3"), (4, "login", None, "y1"), (5, "refresh", "y1", "y2"), (5, "refresh", "y1", "y2")]
+    requests = [
+        {"seq": seq, "at": START + seq * SECOND, "logged_at": START, "kind": kind, "user_id": 1, "cookie_access": old and f"a{old}",
+         "cookie_refresh": old, "new_access": f"a{new}", "new_refresh": new} for seq, kind, old, new in steps
+    ]
+    users = [{"id": 1, "username": "kiosk", "hashed_password": "x", "is_active": True, "created_at": START, "updated_at": START}]
+    outcomes = Replay(frame(spark, API_REQUESTS, requests), frame(spark, AUTH_TOKENS, []), frame(spark, DIR_USERS, users)).outcomes
+    found = sorted((row.seq, row.outcome) for row in outcomes.collect())
+    assert found == [(seq, "accepted") for seq in (1, 2, 3, 4, 5, 5, 5, 5)]
+    assert followed and all(set(seqs) == {1, 2, 4} for seqs in followed)
+
+
 def test_nothing_to_replay(spark):
     empty = frame(spark, API_REQUESTS, [])
     replay = Replay(empty, frame(spark, AUTH_TOKENS, []), frame(spark, DIR_USERS, []))
